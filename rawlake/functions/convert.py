@@ -37,7 +37,10 @@ MAX_EPOCH_SECONDS = 253402300799
 
 INTEGER_TYPES = ("tinyint", "smallint", "integer", "bigint")
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c) -> Column:
@@ -137,7 +140,7 @@ def parse_epoch_seconds(c) -> Column:
     seconds = F.when(c.rlike(NUMBER_TEXT), c.try_cast("decimal(38,3)"))
     in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS + 0.999)
     millis = (seconds * 1000).cast("bigint")
-    return F.when(in_range, F.timestamp_add("MILLISECOND", millis, _EPOCH))
+    return F.when(in_range, F.timestamp_add("MILLISECOND", millis, _epoch()))
 
 
 def parse_epoch_millis(c) -> Column:
@@ -147,7 +150,7 @@ def parse_epoch_millis(c) -> Column:
     # Integral division truncates toward zero: -1500 ms is -1 s.
     seconds = F.call_function("div", millis, F.lit(1000))
     in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_add("SECOND", seconds, _EPOCH))
+    return F.when(in_range, F.timestamp_add("SECOND", seconds, _epoch()))
 
 
 @dataclass(frozen=True)

@@ -131,3 +131,102 @@ def load_movements_month(spark: SparkSession, data_dir: str) -> DataFrame:
     load_table(spark, spec, erp.raw_location("movements"), lake, LEDGER_MONTH)
     return read_lake(spark, lake, spec).where(
         (F.col("year") == "2024") & (F.col("month") == "12"))
+
+
+# Reference SQL, DuckDB dialect, over the tables registered under their own
+# names: the lake rows the ledger mapping makes of every data line. Fields are
+# cut at '|', '\N' is NULL, '"' is deleted, line 1 of each file is dropped and
+# every column is converted by its declared type.
+CONVERTED_LEDGER_SQL = r"""
+SELECT left(col1, 4) AS company,
+       CASE WHEN regexp_full_match(col2, '[+-]?[0-9]+') THEN TRY_CAST(col2 AS BIGINT) END AS doc_no,
+       CASE WHEN regexp_full_match(col3, '[+-]?[0-9]+') THEN TRY_CAST(col3 AS SMALLINT) END AS item,
+       CASE WHEN regexp_full_match(col4, '[+-]?[0-9]+') THEN TRY_CAST(col4 AS INTEGER) END AS account,
+       left(col5, 10) AS partner,
+       CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(amount_text AS DECIMAL(18,2)) END AS amount,
+       rpad(col7, 3, ' ') AS currency,
+       CASE WHEN regexp_full_match(col8, '[0-9]{8}') THEN CAST(TRY_STRPTIME(col8, '%Y%m%d') AS DATE) END
+         AS posting_date,
+       CASE WHEN regexp_full_match(col9, '[0-9]{8} [0-9]{2}[.][0-9]{2}[.][0-9]{2}')
+            THEN TRY_STRPTIME(col9, '%Y%m%d %H.%M.%S') END AS entry_ts,
+       left(col10, 200) AS item_text,
+       CASE WHEN lower(col11) IN ('true', 't', '1') THEN TRUE
+            WHEN lower(col11) IN ('false', 'f', '0') THEN FALSE END AS reversed,
+       year, month, file_name, line_no, line
+FROM (
+  SELECT *, trim(replace(replace(
+           CASE WHEN col6 LIKE '%-' THEN '-' || trim(left(col6, length(col6) - 1)) ELSE col6 END,
+           '.', ''), ',', '.')) AS amount_text
+  FROM (
+    SELECT year, month, file_name, line_no, line,
+           replace(nullif(f[1], '\N'), '"', '') AS col1, replace(nullif(f[2], '\N'), '"', '') AS col2,
+           replace(nullif(f[3], '\N'), '"', '') AS col3, replace(nullif(f[4], '\N'), '"', '') AS col4,
+           replace(nullif(f[5], '\N'), '"', '') AS col5, replace(nullif(f[6], '\N'), '"', '') AS col6,
+           replace(nullif(f[7], '\N'), '"', '') AS col7, replace(nullif(f[8], '\N'), '"', '') AS col8,
+           replace(nullif(f[9], '\N'), '"', '') AS col9, replace(nullif(f[10], '\N'), '"', '') AS col10,
+           replace(nullif(f[11], '\N'), '"', '') AS col11
+    FROM (SELECT *, string_split(line, '|') AS f FROM ledger_lines WHERE line_no > 1)
+  )
+)
+"""
+
+LAKE_COLUMNS = ("company, doc_no, item, account, partner, amount, currency, posting_date, "
+                "entry_ts, item_text, reversed, year, month")
+
+# Reference SQL: the ledger lake after reloading 2024/12.
+LEDGER_MONTH_RELOAD_SQL = f"""
+SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE NOT (year = '2024' AND month = '12')
+UNION ALL
+SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' AND month = '12'
+"""
+
+# Reference SQL: the ledger lake after reloading the year 2023.
+LEDGER_YEAR_RELOAD_SQL = f"""
+SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE year <> '2023'
+UNION ALL
+SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2023'
+"""
+
+# Reference SQL: the ledger lake after a full refresh.
+LEDGER_FULL_RELOAD_SQL = f"SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL})"
+
+# Reference SQL: the ledger lake after appending 2024/12 once.
+LEDGER_MONTH_APPEND_SQL = f"""
+SELECT {LAKE_COLUMNS} FROM lake_ledger
+UNION ALL
+SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' AND month = '12'
+"""
+
+# Reference SQL: rows a dry run of the 2024/12 load returns.
+LEDGER_MONTH_DRY_RUN_SQL = (f"SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) "
+                            "WHERE year = '2024' AND month = '12'")
+
+# Reference SQL: the ledger lake after reloading 2020/12, which has no raw files.
+LEDGER_EMPTY_RELOAD_SQL = (f"SELECT {LAKE_COLUMNS} FROM lake_ledger "
+                           "WHERE NOT (year = '2020' AND month = '12')")
+
+# Reference SQL: the ledger lake after backfilling every month of 2021 to 2024.
+LEDGER_BACKFILL_SQL = f"""
+SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE year NOT IN ('2021', '2022', '2023', '2024')
+UNION ALL
+SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL})
+WHERE year IN ('2021', '2022', '2023', '2024')
+"""
+
+# Reference SQL: monthly totals of 2024 after reloading the year.
+MONTHLY_LEDGER_TOTALS_SQL = f"""
+SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE posting_date IS NULL) AS n_undated,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total
+FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' GROUP BY month
+"""
+
+# Reference SQL: the reversals lake partition 2024/12.
+LEDGER_REVERSALS_SQL = f"""
+SELECT doc_no, item,
+       CASE WHEN amount IS NULL THEN NULL ELSE TRY_CAST(amount AS DECIMAL(15,2)) END AS reversed_amount,
+       posting_date, year, month
+FROM ({CONVERTED_LEDGER_SQL})
+WHERE year = '2024' AND month = '12'
+  AND replace(nullif(string_split(line, '|')[11], '\\N'), '"', '') IN ('1', 'T', 'true', 'TRUE')
+"""

@@ -16,11 +16,17 @@ line number) are written once.
 from __future__ import annotations
 
 import posixpath
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The writer runs in Python workers; ship this module's code with the task so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDING_SCHEMA = "folder string, file_name string, n_lines bigint, n_bytes bigint"
 
 
