@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rawlake.functions import convert as cv
 from rawlake.jobs.common import ErpData
-from rawlake.jobs.scans import ledger_data_lines, partner_data_lines, scan_movements_json
+from rawlake.jobs.scans import (MOVEMENT_FIELDS_SQL, MOVEMENT_TAGS_SQL, ledger_data_lines,
+                                partner_data_lines, scan_movements_json)
 
 LEDGER_KEY = ("year", "month", "file_name", "line_no")
 MOVEMENT_KEY = ("partition_0", "partition_1", "file_name", "line_no")
@@ -175,3 +176,37 @@ SELECT file_name, line_no,
 FROM (SELECT file_name, line_no, replace(nullif(string_split(line, ';')[4], '\N'), '"', '') AS t
       FROM partner_lines WHERE line_no > 1)
 """
+
+# Reference SQL: movement quantities as double and float.
+MOVEMENT_QUANTITIES_SQL = f"""
+SELECT partition_0, partition_1, file_name, line_no,
+       CASE WHEN ok_text THEN TRY_CAST(qty AS DOUBLE) END AS qty_double,
+       CASE WHEN ok_text THEN TRY_CAST(qty AS FLOAT) END AS qty_float
+FROM (SELECT *, regexp_full_match(qty, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS ok_text
+      FROM ({MOVEMENT_FIELDS_SQL}))
+"""
+
+# Reference SQL: movement tags cut to three characters.
+MOVEMENT_TAGS_CUT_SQL = (f"SELECT partition_0, partition_1, file_name, line_no, "
+                         f"list_transform(tags, lambda e: left(e, 3)) AS tags "
+                         f"FROM ({MOVEMENT_TAGS_SQL})")
+
+# Reference SQL: movement send times from epoch seconds.
+MOVEMENT_SENT_SQL = f"""
+SELECT partition_0, partition_1, file_name, line_no,
+       CASE WHEN s BETWEEN -62135596800 AND 253402300799.999
+            THEN make_timestamp(CAST(s * 1000 AS BIGINT) * 1000) END AS sent
+FROM (SELECT *, CASE WHEN regexp_full_match(sent, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(sent AS DECIMAL(38,3)) END AS s
+      FROM ({MOVEMENT_FIELDS_SQL}))
+"""
+
+# Reference SQL: movement event times from epoch milliseconds, milliseconds dropped.
+MOVEMENT_AT_SQL = f"""
+SELECT partition_0, partition_1, file_name, line_no,
+       CASE WHEN secs BETWEEN -62135596800 AND 253402300799
+            THEN make_timestamp(secs * 1000000) END AS "at"
+FROM (SELECT *, (ms - ms % 1000) // 1000 AS secs
+      FROM (SELECT *, CASE WHEN regexp_full_match("at", '[+-]?[0-9]+') THEN TRY_CAST("at" AS BIGINT) END AS ms
+            FROM ({MOVEMENT_FIELDS_SQL})))
+"""

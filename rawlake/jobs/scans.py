@@ -237,3 +237,31 @@ FROM partner_lines WHERE line_no > 1
 MOVEMENT_PARTITIONS_SQL = ("SELECT partition_0, partition_1, file_name, line_no, "
                            "left(partition_0, 4) AS year, left(partition_1, 2) AS month "
                            "FROM movement_lines WHERE trim(line) <> ''")
+
+# Reference SQL, DuckDB dialect: the nine mapped keys of every non-blank
+# movement line as text, keys matched in any case (first match wins).
+MOVEMENT_KEYS = ("id", "shipment", "partner", "status", "tags", "at", "sent", "qty", "ok")
+
+
+def _movement_key_sql(key: str) -> str:
+    path = f"""'$."' || list_filter(json_keys(j), lambda x: lower(x) = '{key}')[1] || '"'"""
+    value = f"json_extract(j, {path})"
+    return (f"CASE json_type({value}) WHEN 'VARCHAR' THEN json_extract_string(j, {path}) "
+            f"WHEN 'NULL' THEN NULL ELSE CAST({value} AS VARCHAR) END AS \"{key}\"")
+
+
+MOVEMENT_JSON_FIELDS_SQL = (
+    "SELECT partition_0, partition_1, file_name, line_no, "
+    + ", ".join(_movement_key_sql(k) for k in MOVEMENT_KEYS)
+    + " FROM (SELECT *, CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT' "
+      "THEN CAST(line AS JSON) END AS j FROM movement_lines WHERE trim(line) <> '')")
+
+# Reference SQL: movement tags as arrays, empty or non-arrays NULL, uncut.
+MOVEMENT_TAGS_SQL = f"""
+SELECT partition_0, partition_1, file_name, line_no,
+       CASE WHEN json_type(CAST(t AS JSON)) = 'ARRAY' AND json_array_length(CAST(t AS JSON)) > 0
+            THEN CAST(CAST(t AS JSON) AS VARCHAR[]) END AS tags
+FROM (SELECT *, CASE WHEN json_valid(tags) THEN tags END AS t FROM ({MOVEMENT_JSON_FIELDS_SQL}))
+"""
+
+MOVEMENT_FIELDS_SQL = MOVEMENT_JSON_FIELDS_SQL

@@ -44,11 +44,15 @@ def json_fields(line: Column, keys) -> list[Column]:
     out = []
     for key in keys:
         wanted = key.lower()
-        values = F.map_values(F.map_filter(parsed, lambda k, v, w=wanted: F.lower(k) == w))
+        values = F.map_values(F.map_filter(parsed, _key_is(wanted)))
         out.append(F.get(values, 0).alias(wanted))
     return out
 
 
+def _key_is(wanted: str):
+    return lambda k, v: F.lower(k) == wanted
+
+
 def split_json(df: DataFrame, keys, line: str = "line") -> DataFrame:
     """Append the wanted keys of the JSON object in ``line``."""
     return df.select("*", *json_fields(F.col(line), keys))
