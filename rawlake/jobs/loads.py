@@ -230,3 +230,67 @@ FROM ({CONVERTED_LEDGER_SQL})
 WHERE year = '2024' AND month = '12'
   AND replace(nullif(string_split(line, '|')[11], '\\N'), '"', '') IN ('1', 'T', 'true', 'TRUE')
 """
+
+# Reference SQL: the partner lake rows of every partner data line. Fields are
+# cut at ';', '"' is deleted from col1..col6, col7 is parsed as a JSON array
+# whose elements are cleaned and cut to eight characters.
+PARTNERS_LAKE_SQL = r"""
+SELECT CASE WHEN regexp_full_match(col1, '[+-]?[0-9]+') THEN TRY_CAST(col1 AS BIGINT) END AS partner_id,
+       left(trim(col2, ' '), 60) AS name,
+       rpad(trim(upper(col3), ' '), 2, ' ') AS country,
+       CASE WHEN regexp_full_match(col4, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(col4 AS DECIMAL(12,2)) END AS credit_limit,
+       CASE WHEN regexp_full_match(col5, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            THEN CAST(TRY_STRPTIME(col5, '%d/%m/%Y') AS DATE) END AS created_on,
+       CASE WHEN lower(col6) IN ('true', 't', '1') THEN TRUE
+            WHEN lower(col6) IN ('false', 'f', '0') THEN FALSE END AS blocked,
+       CASE WHEN json_type(CAST(g AS JSON)) = 'ARRAY' AND json_array_length(CAST(g AS JSON)) > 0
+            THEN list_transform(CAST(CAST(g AS JSON) AS VARCHAR[]), lambda e: left(replace(e, '"', ''), 8))
+       END AS groups,
+       file_name, line_no
+FROM (
+  SELECT file_name, line_no,
+         replace(nullif(f[1], '\N'), '"', '') AS col1, replace(nullif(f[2], '\N'), '"', '') AS col2,
+         replace(nullif(f[3], '\N'), '"', '') AS col3, replace(nullif(f[4], '\N'), '"', '') AS col4,
+         replace(nullif(f[5], '\N'), '"', '') AS col5, replace(nullif(f[6], '\N'), '"', '') AS col6,
+         CASE WHEN json_valid(nullif(f[7], '\N')) THEN nullif(f[7], '\N') END AS g
+  FROM (SELECT *, string_split(line, ';') AS f FROM partner_lines WHERE line_no > 1)
+)
+"""
+
+PARTNER_COLUMNS = "partner_id, name, country, credit_limit, created_on, blocked, groups"
+
+# Reference SQL: the partner lake after a full refresh.
+PARTNERS_FULL_SQL = f"SELECT {PARTNER_COLUMNS} FROM ({PARTNERS_LAKE_SQL})"
+
+
+def _movements_lake_sql() -> str:
+    from rawlake.jobs.conversions import (MOVEMENT_AT_SQL, MOVEMENT_QUANTITIES_SQL,
+                                          MOVEMENT_SENT_SQL, MOVEMENT_TAGS_CUT_SQL)
+    from rawlake.jobs.scans import MOVEMENT_FIELDS_SQL
+
+    key = "partition_0, partition_1, file_name, line_no"
+    return f"""
+SELECT CASE WHEN regexp_full_match(f.id, '[+-]?[0-9]+') THEN TRY_CAST(f.id AS BIGINT) END AS event_id,
+       left(f.shipment, 12) AS shipment, left(f.partner, 10) AS partner, left(f.status, 10) AS status,
+       t.tags, a."at", s.sent, q.qty_double AS qty,
+       CASE WHEN lower(f.ok) IN ('true', 't', '1') THEN TRUE
+            WHEN lower(f.ok) IN ('false', 'f', '0') THEN FALSE END AS ok,
+       left(f.partition_0, 4) AS year, left(f.partition_1, 2) AS month,
+       f.partition_0, f.partition_1, f.file_name, f.line_no
+FROM ({MOVEMENT_FIELDS_SQL}) f
+JOIN ({MOVEMENT_TAGS_CUT_SQL}) t USING ({key})
+JOIN ({MOVEMENT_AT_SQL}) a USING ({key})
+JOIN ({MOVEMENT_SENT_SQL}) s USING ({key})
+JOIN ({MOVEMENT_QUANTITIES_SQL}) q USING ({key})
+"""
+
+
+# Reference SQL: the movement lake rows of every non-blank movement line.
+MOVEMENTS_LAKE_SQL = _movements_lake_sql()
+
+MOVEMENT_COLUMNS = "event_id, shipment, partner, status, tags, \"at\", sent, qty, ok, year, month"
+
+# Reference SQL: the movements lake partition 2024/12 after its load.
+MOVEMENTS_MONTH_SQL = (f"SELECT {MOVEMENT_COLUMNS} FROM ({MOVEMENTS_LAKE_SQL}) "
+                       "WHERE year = '2024' AND month = '12'")
