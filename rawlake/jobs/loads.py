@@ -153,7 +153,10 @@ SELECT left(col1, 4) AS company,
        left(col10, 200) AS item_text,
        CASE WHEN lower(col11) IN ('true', 't', '1') THEN TRUE
             WHEN lower(col11) IN ('false', 'f', '0') THEN FALSE END AS reversed,
-       year, month, file_name, line_no, line
+       year, month, file_name, line_no, line,
+       col1 AS src_company, col2 AS src_doc_no, col3 AS src_item, col4 AS src_account,
+       col5 AS src_partner, col6 AS src_amount, col7 AS src_currency, col8 AS src_posting_date,
+       col9 AS src_entry_ts, col10 AS src_item_text, col11 AS src_reversed
 FROM (
   SELECT *, trim(replace(replace(
            CASE WHEN col6 LIKE '%-' THEN '-' || trim(left(col6, length(col6) - 1)) ELSE col6 END,
