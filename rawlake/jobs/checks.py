@@ -84,3 +84,14 @@ LEDGER_KEY_REPEATS_SQL = """
 SELECT year, month, company, doc_no, item, count(*) AS occurrences
 FROM lake_ledger GROUP BY year, month, company, doc_no, item HAVING count(*) > 1
 """
+
+
+def _movement_repeats_sql() -> str:
+    from rawlake.jobs.loads import MOVEMENTS_LAKE_SQL
+
+    return (f"SELECT year, month, event_id, count(*) AS occurrences FROM ({MOVEMENTS_LAKE_SQL}) "
+            "WHERE event_id IS NOT NULL GROUP BY year, month, event_id HAVING count(*) > 1")
+
+
+# Reference SQL: repeated event ids within each movements lake partition.
+MOVEMENT_ID_REPEATS_SQL = _movement_repeats_sql()
