@@ -37,6 +37,9 @@ LINE_TABLES = {
 
 LANDED_MARKER = "_LANDED"
 
+# Validated flows by mapping version; mappings are small and fixed.
+_FLOWS: dict = {}
+
 
 class ErpData:
     """Access to one data folder's tables, mapping, raw files and lakes."""
@@ -49,19 +52,21 @@ class ErpData:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def flow(self, validate: bool = True) -> FlowSpec:
+    def flow(self) -> FlowSpec:
+        """The validated erp flow, read once per mapping version in this process."""
         if self._flow is None:
-            self._flow = load_flow(self.table("flow_tables"), self.table("flow_columns"),
-                                   FLOW, validate=validate)
+            key = tuple(storage.fingerprint(self.spark, f"{self.data_dir}/{name}.parquet")
+                        for name in ("flow_tables", "flow_columns"))
+            if key not in _FLOWS:
+                _FLOWS[key] = load_flow(self.table("flow_tables"), self.table("flow_columns"), FLOW)
+            self._flow = _FLOWS[key]
         return self._flow
 
     def spec(self, name: str) -> TableSpec:
         return self.flow().table(name)
 
     def _fingerprint(self, name: str) -> str:
-        path = f"{self.data_dir}/{name}.parquet"
-        listing = sorted(storage.file_listing(self.spark, path))
-        text = storage.qualify(self.spark, path) + repr(listing)
+        text = storage.fingerprint(self.spark, f"{self.data_dir}/{name}.parquet")
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def raw_location(self, source: str) -> str:

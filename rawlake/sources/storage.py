@@ -77,3 +77,16 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme included), as tasks report it."""
     fs, jpath = _fs_path(spark, path)
     return str(fs.makeQualified(jpath).toString())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Qualified path, sizes and modification times of the files under ``path``."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return qualify(spark, path)
+    parts = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return qualify(spark, path) + "|" + "|".join(sorted(parts))

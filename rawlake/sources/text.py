@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rawlake.session import new_run_folder
 from rawlake.sources import storage
 
-# Largest number of file splits whose line offsets are broadcast to the scan;
-# beyond it the offsets are joined with a shuffle.
-BROADCAST_SPLIT_LIMIT = 300_000
+# Largest written size of the per-split line offsets (one row per file split)
+# that is broadcast to the scan; beyond it the offsets are joined with a
+# shuffle.
+BROADCAST_OFFSETS_BYTES = 32 * 1024 * 1024
 
 
 def partition_folder(location: str, prefix: list[tuple[str, str]], hive: bool) -> str:
@@ -83,20 +85,24 @@ def scan_lines(spark: SparkSession, location: str, partitions=(), hive: bool = T
     return df.select(*meta, *cols)
 
 
-def with_row_numbers(df: DataFrame, split_limit: int = BROADCAST_SPLIT_LIMIT) -> DataFrame:
+def with_row_numbers(df: DataFrame, broadcast_bytes: int = BROADCAST_OFFSETS_BYTES) -> DataFrame:
     """Add ``row_num``: the 1-based position of each line within its file.
 
     Lines of one file split arrive in file order within a task, so a line's
     position is the number of lines in earlier splits of its file plus its
     index within its split. The per-split counts are a small table (one row
-    per split), computed once and checkpointed to the shared checkpoint
-    folder; it is broadcast to the scan when its size is within
-    ``split_limit`` rows, and shuffle-joined otherwise. No data row is
-    shuffled in the common case, and a file of any size is numbered exactly.
+    per file split), computed in one job and written to the shared
+    checkpoint folder, which also cuts the lineage. It is broadcast to the
+    scan when its written size is at most ``broadcast_bytes``, and
+    shuffle-joined otherwise. No data row is shuffled in the common case, and
+    a file of any size is numbered exactly.
 
     Must be applied directly to the result of ``scan_lines`` (after at most
     a partition filter), before anything that reorders rows.
     """
+    spark = df.sparkSession
+    if len(df._jdf.inputFiles()) == 0:
+        return df.withColumn("row_num", F.lit(None).cast("bigint"))
     base = df.withColumn("_rid", F.monotonically_increasing_id())
     per_split = (base.groupBy("file_path", "_block")
                  .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
@@ -104,9 +110,11 @@ def with_row_numbers(df: DataFrame, split_limit: int = BROADCAST_SPLIT_LIMIT) ->
         Window.unboundedPreceding, -1)
     offsets = (per_split.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .select("file_path", "_block", "_first", "_offset"))
-    offsets = offsets.checkpoint(eager=True)
-    n_splits = offsets.count()
-    if n_splits <= split_limit:
+    location = new_run_folder(spark, "line-offsets")
+    offsets.write.parquet(location)
+    size = sum(n for _, n in storage.file_listing(spark, location))
+    offsets = spark.read.parquet(location)
+    if size <= broadcast_bytes:
         offsets = F.broadcast(offsets)
     numbered = base.join(offsets, ["file_path", "_block"], "inner")
     row_num = (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("bigint")

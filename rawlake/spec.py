@@ -259,17 +259,32 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class FlowSpec:
+    """A flow's tables in mapping order, with the rule violations found in them.
+
+    Asking for a table that breaks a rule raises ``MappingError`` listing its
+    violations, so nothing is read or written for it; other tables of the
+    flow stay usable.
+    """
+
     name: str
     tables: tuple[TableSpec, ...] = field(default_factory=tuple)
+    violations: tuple[tuple[str, int | None, str], ...] = ()
+
+    def _checked(self, table: TableSpec) -> TableSpec:
+        bad = [v for v in self.violations if v[0].strip().lower() == table.name]
+        if bad:
+            text = "; ".join(f"position={p}: {rule}" for _, p, rule in bad)
+            raise MappingError(f"table {table.name!r} of flow {self.name!r} is invalid: {text}")
+        return table
 
     def table(self, name: str) -> TableSpec:
         for t in self.tables:
             if t.name == name.lower():
-                return t
+                return self._checked(t)
         raise MappingError(f"unknown table {name!r} in flow {self.name!r}")
 
     def active_tables(self) -> tuple[TableSpec, ...]:
-        return tuple(t for t in self.tables if not t.exclude_table)
+        return tuple(self._checked(t) for t in self.tables if not t.exclude_table)
 
     def select(self, names=None) -> tuple[TableSpec, ...]:
         """Chosen tables in mapping order; none chosen means every active one."""
@@ -335,18 +350,19 @@ def load_flow(flow_tables: DataFrame, flow_columns: DataFrame, flow: str,
               validate: bool = True) -> FlowSpec:
     """Read one flow's mapping from its two configuration tables.
 
-    With ``validate``, every rule violation of the flow's active tables is
-    reported at once as a ``MappingError`` before any data is touched.
+    With ``validate``, the rule violations of the flow's active tables are
+    found in one Spark job over the two configuration tables; a table that
+    breaks a rule then raises ``MappingError`` when it is asked for, before
+    any of its data is touched.
     """
+    violations = ()
     if validate:
         from rawlake.operators.validate import mapping_violations
 
         bad = (mapping_violations(flow_tables, flow_columns)
                .where(F.col("flow") == flow)
                .collect())
-        if bad:
-            lines = [f"{r.target_table} position={r.position}: {r.rule}" for r in bad]
-            raise MappingError(f"flow {flow!r} has invalid mappings: " + "; ".join(lines))
+        violations = tuple((r.target_table, r.position, r.rule) for r in bad)
     tables_rows = (flow_tables.withColumn("_order", F.monotonically_increasing_id())
                    .where(F.col("flow") == flow).orderBy("_order").collect())
     columns_rows = flow_columns.where(F.col("flow") == flow).collect()
@@ -357,7 +373,7 @@ def load_flow(flow_tables: DataFrame, flow_columns: DataFrame, flow: str,
         t = trow.asDict()
         cols = [c.asDict() for c in columns_rows if c.target_table == t["target_table"]]
         tables.append(table_from_rows(t, cols))
-    return FlowSpec(name=flow, tables=tuple(tables))
+    return FlowSpec(name=flow, tables=tuple(tables), violations=violations)
 
 
 def partition_prefix(partitions, values) -> list[tuple[str, str]]:
