@@ -101,7 +101,7 @@ def with_row_numbers(df: DataFrame, broadcast_bytes: int = BROADCAST_OFFSETS_BYT
     a partition filter), before anything that reorders rows.
     """
     spark = df.sparkSession
-    if len(df._jdf.inputFiles()) == 0:
+    if df.isEmpty():
         return df.withColumn("row_num", F.lit(None).cast("bigint"))
     base = df.withColumn("_rid", F.monotonically_increasing_id())
     per_split = (base.groupBy("file_path", "_block")
