@@ -26,15 +26,31 @@ def _ordered(df: DataFrame, table: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name) for f in table.lake_schema().fields])
 
 
-def append_lake(df: DataFrame, location: str, table: TableSpec) -> None:
+def _balanced(df: DataFrame, dynamic, rebalance: bool | None) -> DataFrame:
+    """Rows spread for a write into several partition folders.
+
+    Without it every task would write a small file into every folder its
+    input touches. The rebalance hint lets adaptive execution size the
+    output files and split a folder holding an outsized share of the rows.
+    Writes into one folder are left map-only.
+    """
+    if rebalance is None:
+        rebalance = bool(dynamic)
+    return df.hint("rebalance", *dynamic) if rebalance and dynamic else df
+
+
+def append_lake(df: DataFrame, location: str, table: TableSpec,
+                rebalance: bool | None = None) -> None:
     """Append rows to the lake by column name, clearing nothing."""
-    writer = _ordered(df, table).write.mode("append")
+    data = _balanced(_ordered(df, table), list(table.partitions), rebalance)
+    writer = data.write.mode("append")
     if table.partitions:
         writer = writer.partitionBy(*table.partitions)
     writer.parquet(location)
 
 
-def overwrite_lake(df: DataFrame, location: str, table: TableSpec, prefix=()) -> None:
+def overwrite_lake(df: DataFrame, location: str, table: TableSpec, prefix=(),
+                   rebalance: bool | None = None) -> None:
     """Replace the partition prefix (or the whole table) with ``df``.
 
     ``prefix`` is a leading prefix of the table's partition columns, as made
@@ -44,7 +60,7 @@ def overwrite_lake(df: DataFrame, location: str, table: TableSpec, prefix=()) ->
     target = lake_folder(location, prefix)
     static = [k for k, _ in prefix]
     dynamic = [p for p in table.partitions if p not in static]
-    data = _ordered(df, table).drop(*static)
+    data = _balanced(_ordered(df, table).drop(*static), dynamic, rebalance)
     writer = data.write.mode("overwrite")
     if dynamic:
         writer = writer.partitionBy(*dynamic)

@@ -77,3 +77,9 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def estimated_bytes(df) -> int:
+    """Catalyst's size estimate of a DataFrame (for file scans, the file sizes)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))

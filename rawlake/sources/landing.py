@@ -23,12 +23,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rawlake.session import estimated_bytes
+
 # The writer runs in Python workers; ship this module's code with the task so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDING_SCHEMA = "folder string, file_name string, n_lines bigint, n_bytes bigint"
 
+# Input bytes per landing task when the task count is derived from the input.
+BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 def _filesystem(location: str):
     import pyarrow.fs as pafs
@@ -96,11 +101,17 @@ def land_lines(lines: DataFrame, location: str, partitions=(), hive: bool = True
 
     ``lines`` has ``file_name``, ``line_no``, ``line`` and the partition
     columns. The result is lazy: the files are written when it is evaluated,
-    e.g. by ``land_raw``.
+    e.g. by ``land_raw``. Without ``num_partitions`` the task count follows
+    the input size, so tasks stay small as the data grows; all lines of one
+    file always go to one task, which streams them to storage.
     """
     partitions = list(partitions)
     keys = partitions + ["file_name"]
-    shuffled = lines.repartition(num_partitions, *keys) if num_partitions else lines.repartition(*keys)
+    if not num_partitions:
+        spark = lines.sparkSession
+        size = estimated_bytes(lines)
+        num_partitions = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+    shuffled = lines.repartition(num_partitions, *keys)
     ordered = shuffled.sortWithinPartitions(*keys, "line_no")
     return ordered.select(*keys, "line_no", "line").mapInPandas(
         _writer(location, partitions, hive), LANDING_SCHEMA)
