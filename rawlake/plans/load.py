@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from rawlake.functions.convert import LoadOptions
 from rawlake.operators.shape import clean_raw, filter_where, project_lake
 from rawlake.plans.sinks import append_lake, overwrite_lake
+from rawlake.sources import storage
 from rawlake.sources.fields import delimited_fields, json_fields, non_blank
-from rawlake.sources.text import scan_lines, with_row_numbers
+from rawlake.sources.text import partition_folder, scan_lines, with_row_numbers
 from rawlake.spec import FlowSpec, TableSpec, partition_prefix
 
 
@@ -86,13 +87,17 @@ def load_table(spark: SparkSession, table: TableSpec, raw_location: str, lake_lo
     rows.schema  # analysis errors surface here, before any write
     if dry_run:
         return LoadResult(table.name, None, rows)
+    has_input = storage.has_data_files(
+        spark, partition_folder(raw_location, list(prefix), table.is_hive))
     observation = Observation(f"load_{table.name}")
-    counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    # With no raw file the plan is an empty relation that is optimised away,
+    # observation included; nothing is written then but the overwrite.
+    counted = rows.observe(observation, F.count(F.lit(1)).alias("rows")) if has_input else rows
     if mode == "append":
         append_lake(counted, lake_location, table)
     else:
         overwrite_lake(counted, lake_location, table, prefix)
-    return LoadResult(table.name, int(observation.get["rows"]))
+    return LoadResult(table.name, int(observation.get["rows"]) if has_input else 0)
 
 
 def load_flow(spark: SparkSession, flow: FlowSpec, raw_location_of, lake_location_of,

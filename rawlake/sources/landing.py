@@ -33,6 +33,7 @@ LANDING_SCHEMA = "folder string, file_name string, n_lines bigint, n_bytes bigin
 
 # Input bytes per landing task when the task count is derived from the input.
 BYTES_PER_TASK = 64 * 1024 * 1024
+MAX_TASKS = 200_000
 
 
 def _filesystem(location: str):
@@ -110,7 +111,10 @@ def land_lines(lines: DataFrame, location: str, partitions=(), hive: bool = True
     if not num_partitions:
         spark = lines.sparkSession
         size = estimated_bytes(lines)
-        num_partitions = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # An unknown size is reported as the largest long; keep the default then.
+        by_size = -(-size // BYTES_PER_TASK) if size < (1 << 62) else default
+        num_partitions = int(min(max(default, by_size), MAX_TASKS))
     shuffled = lines.repartition(num_partitions, *keys)
     ordered = shuffled.sortWithinPartitions(*keys, "line_no")
     return ordered.select(*keys, "line_no", "line").mapInPandas(
