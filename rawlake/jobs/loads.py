@@ -122,6 +122,22 @@ def load_partners_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, lake, spec)
 
 
+def reload_movements_year(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
+    """Reload a whole year of movement events from bare year/month folders.
+
+    Starts from a lake holding every folder, then replaces every partition
+    under the year; the other years keep their rows.
+    """
+    erp = ErpData(spark, data_dir)
+    run = erp.run_folder("movements-year")
+    spec = erp.spec("movements")
+    lake = f"{run}/lake/{spec.name}"
+    raw = erp.raw_location("movements")
+    load_table(spark, spec, raw, lake, None)
+    load_table(spark, spec, raw, lake, {"year": year})
+    return read_lake(spark, lake, spec)
+
+
 def load_movements_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 2024/12 movement events from bare year/month JSON folders."""
     erp = ErpData(spark, data_dir)
@@ -297,3 +313,6 @@ MOVEMENT_COLUMNS = "event_id, shipment, partner, status, tags, \"at\", sent, qty
 # Reference SQL: the movements lake partition 2024/12 after its load.
 MOVEMENTS_MONTH_SQL = (f"SELECT {MOVEMENT_COLUMNS} FROM ({MOVEMENTS_LAKE_SQL}) "
                        "WHERE year = '2024' AND month = '12'")
+
+# Reference SQL: the movements lake after a full load and a reload of 2024.
+MOVEMENTS_ALL_SQL = f"SELECT {MOVEMENT_COLUMNS} FROM ({MOVEMENTS_LAKE_SQL})"

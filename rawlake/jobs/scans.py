@@ -46,6 +46,15 @@ def land_movements_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(*levels, "file_name", F.col("row_num").alias("line_no"), "line")
 
 
+def land_partners_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the partner master lines as unpartitioned files, read back."""
+    erp = ErpData(spark, data_dir)
+    location = f"{erp.run_folder('land-partners')}/raw/partners"
+    land_raw(erp.table("partner_lines"), location)
+    lines = with_row_numbers(scan_lines(spark, location))
+    return lines.select("file_name", F.col("row_num").alias("line_no"), "line")
+
+
 def scan_ledger_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ledger line cut at '|' into col1..col11, headers and blanks included."""
     erp = ErpData(spark, data_dir)
@@ -202,6 +211,8 @@ LEDGER_UNQUOTED_FIELDS_SQL = ("SELECT year, month, file_name, line_no, "
 
 LEDGER_LINES_SQL = "SELECT year, month, file_name, line_no, line FROM ledger_lines"
 
+PARTNER_LINES_SQL = "SELECT file_name, line_no, line FROM partner_lines"
+
 MOVEMENT_LINES_SQL = ("SELECT partition_0, partition_1, file_name, line_no, line "
                       "FROM movement_lines")
 

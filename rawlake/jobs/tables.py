@@ -4,8 +4,6 @@ re-declare after a mapping change, and validate the mappings.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,70 +11,12 @@ from rawlake.jobs.common import ErpData, result_frame
 from rawlake.jobs.flows import RAW_SOURCE
 from rawlake.operators.validate import mapping_violations
 from rawlake.plans import tables as catalog
+from rawlake.plans.provision import Catalog, provision_flow, raw_owner
 from rawlake.plans.sinks import overwrite_lake
 from rawlake.sources import storage
 from rawlake.spec import ColumnSpec, FlowSpec, MappingError, TableSpec, partition_prefix
 
 
-class Catalog:
-    """Two fresh databases of one run: one for raw tables, one for lake tables."""
-
-    def __init__(self, spark: SparkSession):
-        tag = uuid.uuid4().hex[:10]
-        self.spark = spark
-        self.raw_db = f"raw_{tag}"
-        self.lake_db = f"lake_{tag}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.raw_db}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.lake_db}")
-
-    def raw(self, name: str) -> str:
-        return f"{self.raw_db}.{name}"
-
-    def lake(self, name: str) -> str:
-        return f"{self.lake_db}.{name}"
-
-
-def raw_owner(flow: FlowSpec, table: TableSpec) -> TableSpec:
-    """The first active table in mapping order that reads the same raw files."""
-    for t in flow.active_tables():
-        if t.raw_key == table.raw_key:
-            return t
-    return table
-
-
-def provision_flow(spark: SparkSession, flow: FlowSpec, cat: Catalog, raw_location_of,
-                   lake_location_of, tables=None, repair: bool = True) -> list[tuple]:
-    """Re-declare raw and lake tables of the chosen (default: active) tables.
-
-    Existing tables are dropped first (files stay), then each distinct raw
-    table is declared once under its first reader's name, each lake table is
-    declared, and partitions are discovered once per distinct table.
-    Returns ``(table_name, zone, n_columns, n_partitions)`` per declared table.
-    """
-    chosen = flow.select(tables)
-    owners = []
-    for t in chosen:
-        owner = raw_owner(flow, t)
-        if owner.name not in [o.name for o in owners]:
-            owners.append(owner)
-    for owner in owners:
-        catalog.drop_raw_table(spark, cat.raw(owner.name))
-    catalog.drop_tables(spark, [cat.lake(t.name) for t in chosen])
-    for owner in owners:
-        catalog.create_raw_table(spark, cat.raw(owner.name), owner, raw_location_of(owner))
-    for t in chosen:
-        catalog.create_lake_table(spark, cat.lake(t.name), t, lake_location_of(t))
-    report = []
-    for owner in owners:
-        n = catalog.repair_partitions(spark, cat.raw(owner.name), owner, raw_location_of(owner),
-                                      lines_table=True) if repair else 0
-        report.append((owner.name, "raw", len(owner.raw_columns) + len(owner.partitions), n))
-    for t in chosen:
-        n = catalog.repair_partitions(spark, cat.lake(t.name), t, lake_location_of(t)) if repair else 0
-        report.append((t.name, "lake", len(t.columns) + len(t.partitions), n))
-    return report
-
-
 class ErpCatalogRun:
     def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
         self.erp = ErpData(spark, data_dir)
