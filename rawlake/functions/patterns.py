@@ -25,6 +25,10 @@ import re
 # Numeric fields whose width Joda leaves free when set off by literals.
 FREE_WIDTH_LETTERS = "dMHhmsk"
 
+# Week-based fields, which Spark cannot parse; a pattern using one is refused
+# when the plan is built, before anything is written.
+WEEK_BASED_LETTERS = "wWeucx"
+
 
 def _tokens(pattern: str):
     """Split a pattern into (kind, text): 'letters', 'quoted' or 'literal'."""
@@ -58,6 +62,8 @@ def spark_pattern(pattern: str) -> str:
             out.append(text)
             continue
         letter = text[0]
+        if letter in WEEK_BASED_LETTERS:
+            raise ValueError(f"week-based pattern letter {letter!r} in {pattern!r} is not supported")
         if letter == "Y":
             text = "y" * len(text)
         elif letter == "Z":

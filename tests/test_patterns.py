@@ -19,3 +19,10 @@ def test_packed_fraction_offset():
     assert fraction_offset("YYYYMMddHHmmssSSS") == 14
     assert fraction_offset("YYYY-MM-dd HH:mm:ss.SSS") is None
     assert fraction_offset("YYYYMMdd") is None
+
+
+def test_week_based_letters_are_refused():
+    import pytest
+
+    with pytest.raises(ValueError):
+        spark_pattern("xxxx-ww")
