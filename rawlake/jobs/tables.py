@@ -93,7 +93,7 @@ def drop_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         targets.append((t.name, "raw", run.cat.raw(owner.name), run.raw_location(owner)))
         targets.append((t.name, "lake", run.cat.lake(t.name), run.lake_location(t)))
     for _, _, name, location in targets:
-        before[location] = storage.file_listing(spark, location)
+        before[location] = storage.content_summary(spark, location)
     for _, zone, name, _ in targets:
         if zone == "raw":
             catalog.drop_raw_table(spark, name)
@@ -101,7 +101,7 @@ def drop_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             catalog.drop_tables(spark, [name])
     rows = []
     for table, zone, name, location in targets:
-        kept = set(before[location]) <= set(storage.file_listing(spark, location))
+        kept = storage.content_summary(spark, location) == before[location]
         exists = spark.catalog.tableExists(name) or spark.catalog.tableExists(
             name + catalog.LINES_SUFFIX)
         rows.append((table, zone, exists, kept))

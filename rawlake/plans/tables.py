@@ -129,13 +129,8 @@ def add_partition(spark: SparkSession, name: str, table: TableSpec, location: st
 
 def _positional_folders(spark: SparkSession, location: str, depth: int) -> list[list[str]]:
     """Bare partition folders (as lists of level values) holding files."""
-    base = storage.qualify(spark, location).rstrip("/")
-    folders = set()
-    for path, _ in storage.file_listing(spark, location):
-        rel = path[len(base):].strip("/").split("/") if path.startswith(base) else []
-        if len(rel) == depth + 1:
-            folders.add(tuple(rel[:depth]))
-    return [list(f) for f in sorted(folders)]
+    return [levels for levels in storage.subfolders(spark, location, depth)
+            if storage.has_data_files(spark, "/".join([location.rstrip("/")] + levels))]
 
 
 def repair_partitions(spark: SparkSession, name: str, table: TableSpec, location: str,

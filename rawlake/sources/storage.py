@@ -90,3 +90,33 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return qualify(spark, path) + "|" + "|".join(sorted(parts))
+
+
+def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number of files, total bytes) under ``path``, or (0, 0) if absent."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return 0, 0
+    summary = fs.getContentSummary(jpath)
+    return int(summary.getFileCount()), int(summary.getLength())
+
+
+def subfolders(spark: SparkSession, path: str, depth: int) -> list[list[str]]:
+    """Visible folder names ``depth`` levels below ``path``, as name lists.
+
+    Lists folders level by level, so the cost follows the number of
+    partition folders, not the number of files.
+    """
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    level = [([], jpath)]
+    for _ in range(depth):
+        nxt = []
+        for names, folder in level:
+            for st in fs.listStatus(folder):
+                name = st.getPath().getName()
+                if st.isDirectory() and not name.startswith(("_", ".")):
+                    nxt.append((names + [name], st.getPath()))
+        level = nxt
+    return sorted(names for names, _ in level)
