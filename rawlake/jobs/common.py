@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rawlake.plans.sinks import overwrite_lake, read_lake
 from rawlake.session import new_run_folder, prepare_session, shared_root
@@ -99,6 +98,3 @@ def result_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     """A small report (one row per table or check) as a DataFrame."""
     return spark.createDataFrame(rows, schema)
 
-
-def lit_str(value: str):
-    return F.lit(value).cast("string")

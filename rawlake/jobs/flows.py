@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlake.jobs.common import ErpData, result_frame
-from rawlake.operators.checks import REPORT_SCHEMA, ChecksFailed, enforce, table_checks
+from rawlake.operators.checks import (REPORT_SCHEMA, ChecksFailed, enforce, partition_checks,
+                                      table_checks)
 from rawlake.plans.load import load_flow, load_table
 from rawlake.plans.sinks import read_lake
 from rawlake.spec import TableSpec, partition_prefix
@@ -112,6 +113,18 @@ def flow_checks(run: FlowRun, partition) -> DataFrame:
     return report
 
 
+def check_flow_all_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every erp table in full, then run every declared check per partition."""
+    erp = ErpData(spark, data_dir)
+    run = FlowRun(erp, "flow-all-checks")
+    load_flow(spark, erp.flow(), run.raw_location, run.lake_location, None)
+    report = None
+    for table in erp.flow().active_tables():
+        one = partition_checks(run.lake(table), table)
+        report = one if report is None else report.unionByName(one)
+    return report
+
+
 def check_flow_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flow for 2024/12, then run every declared lake check.
 
@@ -181,3 +194,49 @@ UNION ALL SELECT 'movements', count(*) FROM ({MOVEMENTS_MONTH_SQL})
 # Reference SQL: rows each table's load writes for 2024/12, the row count of
 # each lake afterwards, and the check report of the loaded partition.
 FLOW_ROWS_WRITTEN_SQL, FLOW_ROW_COUNTS_SQL, FLOW_CHECKS_SQL = _flow_sql()
+
+
+def _partition_checks_sql():
+    from rawlake.jobs.loads import (CONVERTED_LEDGER_SQL, LEDGER_REVERSALS_ALL_SQL,
+                                    MOVEMENTS_LAKE_SQL, PARTNERS_FULL_SQL)
+
+    def not_null(table, source, columns, parts):
+        return " UNION ALL ".join(
+            f"SELECT '{table}' AS table_name, {parts} 'not_null' AS check_name, '{c}' AS columns, "
+            f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS failures FROM ({source}) GROUP BY ALL"
+            for c in columns)
+
+    def repeated(table, source, keys, name, partitioned):
+        cols = ", ".join(keys)
+        where = f"WHERE {keys[0]} IS NOT NULL" if name == "unique" else ""
+        if not partitioned:
+            return (f"SELECT '{table}', NULL, NULL, '{name}', '{','.join(keys)}', count(*) FROM "
+                    f"(SELECT {cols} FROM ({source}) {where} GROUP BY {cols} HAVING count(*) > 1)")
+        return (f"SELECT '{table}', p.year, p.month, '{name}', '{','.join(keys)}', "
+                f"coalesce(r.n, 0) FROM (SELECT DISTINCT year, month FROM ({source})) p "
+                f"LEFT JOIN (SELECT year, month, count(*) AS n FROM (SELECT year, month, {cols} "
+                f"FROM ({source}) {where} GROUP BY year, month, {cols} HAVING count(*) > 1) "
+                f"GROUP BY year, month) r USING (year, month)")
+
+    ledger = f"SELECT * FROM ({CONVERTED_LEDGER_SQL})"
+    movements = f"SELECT * FROM ({MOVEMENTS_LAKE_SQL})"
+    parts = "year, month,"
+    none = "CAST(NULL AS VARCHAR) AS year, CAST(NULL AS VARCHAR) AS month,"
+    checks = " UNION ALL ".join([
+        not_null("ledger", ledger, ["company", "doc_no", "item", "account", "amount", "currency",
+                                    "posting_date"], parts),
+        repeated("ledger", ledger, ["company", "doc_no", "item"], "unique_combination", True),
+        not_null("ledger_reversals", LEDGER_REVERSALS_ALL_SQL, ["doc_no", "item", "reversed_amount"],
+                 parts),
+        repeated("ledger_reversals", LEDGER_REVERSALS_ALL_SQL, ["doc_no", "item"],
+                 "unique_combination", True),
+        not_null("partners", PARTNERS_FULL_SQL, ["partner_id", "name"], none),
+        repeated("partners", PARTNERS_FULL_SQL, ["partner_id"], "unique", False),
+        not_null("movements", movements, ["event_id", "shipment", "status", "at"], parts),
+        repeated("movements", movements, ["event_id"], "unique", True),
+    ])
+    return f"SELECT *, failures = 0 AS passed FROM ({checks})"
+
+
+# Reference SQL: the per-partition check report after a full load of the flow.
+FLOW_PARTITION_CHECKS_SQL = _partition_checks_sql()

@@ -240,16 +240,19 @@ SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE posting_date IS NULL) A
 FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' GROUP BY month
 """
 
-# Reference SQL: the reversals lake partition 2024/12.
-LEDGER_REVERSALS_SQL = f"""
+# Reference SQL: the reversals lake rows of every kept ledger line.
+LEDGER_REVERSALS_ALL_SQL = f"""
 SELECT doc_no, item,
        CASE WHEN amount IS NULL THEN NULL ELSE TRY_CAST(amount AS DECIMAL(15,2)) END AS reversed_amount,
        posting_date, year, month
 FROM ({CONVERTED_LEDGER_SQL})
-WHERE year = '2024' AND month = '12'
-  AND replace(nullif(string_split(line, '|')[11], '\\N'), '"', '') IN ('1', 'T', 'true', 'TRUE')
+WHERE replace(nullif(string_split(line, '|')[11], '\\N'), '"', '') IN ('1', 'T', 'true', 'TRUE')
 """
 
+# Reference SQL: the reversals lake partition 2024/12.
+LEDGER_REVERSALS_SQL = (f"SELECT * FROM ({LEDGER_REVERSALS_ALL_SQL}) "
+                        "WHERE year = '2024' AND month = '12'")
+
 # Reference SQL: the partner lake rows of every partner data line. Fields are
 # cut at ';', '"' is deleted from col1..col6, col7 is parsed as a JSON array
 # whose elements are cleaned and cut to eight characters.

@@ -81,6 +81,49 @@ def table_checks(df: DataFrame, table: TableSpec) -> DataFrame:
         "passed", F.col("failures") == 0)
 
 
+PARTITION_REPORT_SCHEMA = ("table_name string, year string, month string, check_name string, "
+                           "columns string, failures bigint, passed boolean")
+
+
+def partition_checks(df: DataFrame, table: TableSpec, report_partitions=("year", "month")) -> DataFrame:
+    """Every declared check of one table, per partition, in one report.
+
+    One row per partition present in ``df`` and check; key checks report the
+    number of repeated key values in that partition, zeros included. The
+    report's partition columns are ``report_partitions``; a table without
+    them (an unpartitioned one) reports NULL there.
+    """
+    parts = list(table.partitions)
+    checked = [c for c in table.not_null_columns if c not in parts]
+    present = df.select(*parts).distinct() if parts else None
+    reports = []
+    if checked:
+        nulls = check_not_null(df, checked, parts)
+        reports.append(nulls.select(*parts, F.lit("not_null").alias("check_name"),
+                                    F.col("column_name").alias("columns"),
+                                    F.col("null_count").alias("failures")))
+    keys = list(table.key_columns)
+    if keys:
+        if len(keys) == 1:
+            repeated, name = check_unique(df, keys[0], parts), "unique"
+        else:
+            repeated, name = check_unique_combination(df, keys, parts), "unique_combination"
+        # Without partition columns this is a global count: one row, 0 if none.
+        counts = repeated.groupBy(*parts).agg(F.count(F.lit(1)).alias("failures"))
+        if parts:
+            counts = present.join(counts, parts, "left").fillna(0, ["failures"])
+        reports.append(counts.select(*parts, F.lit(name).alias("check_name"),
+                                     F.lit(",".join(keys)).alias("columns"), "failures"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    labels = [F.col(p) if p in parts else F.lit(None).cast("string").alias(p)
+              for p in report_partitions]
+    return out.select(F.lit(table.name).alias("table_name"), *labels, "check_name", "columns",
+                      F.col("failures").cast("bigint").alias("failures"),
+                      (F.col("failures") == 0).alias("passed"))
+
+
 class ChecksFailed(RuntimeError):
     """At least one check failed; ``report`` holds every check's result."""
 

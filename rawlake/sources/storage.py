@@ -58,7 +58,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, size) of every visible file under ``path``, recursively."""
+    """(path, size) of every visible file under ``path``, recursively.
+
+    Meant for small folders written by one job (offset tables, candidate
+    lists); large folders are summarised with ``content_summary``.
+    """
     fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return []
@@ -67,9 +71,8 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     while it.hasNext():
         st = it.next()
         p = st.getPath()
-        if any(part.startswith(("_", ".")) for part in str(p.toUri().getPath()).split("/")[-1:]):
-            continue
-        out.append((str(p.toString()), int(st.getLen())))
+        if not p.getName().startswith(("_", ".")):
+            out.append((str(p.toString()), int(st.getLen())))
     return out
 
 
