@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlake.jobs.common import ErpData
+from rawlake.sources import storage
 from rawlake.sources.landing import land_raw
 from rawlake.streaming.ingest import read_streamed_lake, running_null_counts, start_ingest
 
-FILES_PER_BATCH = 2
+# Micro-batches a stream job splits the files present into, to show files
+# arriving a few at a time whatever the data size.
+TARGET_BATCHES = 8
+
+
+def _files_per_batch(spark: SparkSession, location: str) -> int:
+    files, _ = storage.content_summary(spark, location)
+    return max(1, -(-files // TARGET_BATCHES))
 
 
 def stream_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +33,9 @@ def stream_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = erp.spec("ledger")
     run = erp.run_folder("stream-ledger")
     lake = f"{run}/lake/ledger"
-    query = start_ingest(spark, spec, erp.raw_location("ledger"), lake, f"{run}/checkpoints/ledger",
-                         max_files_per_trigger=FILES_PER_BATCH)
+    raw = erp.raw_location("ledger")
+    query = start_ingest(spark, spec, raw, lake, f"{run}/checkpoints/ledger",
+                         max_files_per_trigger=_files_per_batch(spark, raw))
     query.awaitTermination()
     return read_streamed_lake(spark, lake, spec)
 
@@ -37,8 +46,9 @@ def stream_movement_events(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = erp.spec("movements")
     run = erp.run_folder("stream-movements")
     lake = f"{run}/lake/movements"
-    query = start_ingest(spark, spec, erp.raw_location("movements"), lake,
-                         f"{run}/checkpoints/movements", max_files_per_trigger=1)
+    raw = erp.raw_location("movements")
+    query = start_ingest(spark, spec, raw, lake, f"{run}/checkpoints/movements",
+                         max_files_per_trigger=_files_per_batch(spark, raw))
     query.awaitTermination()
     return read_streamed_lake(spark, lake, spec)
 
@@ -49,8 +59,9 @@ def stream_partition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = erp.spec("ledger")
     run = erp.run_folder("stream-checks")
     counts = f"{run}/checks/not_null"
-    query = start_ingest(spark, spec, erp.raw_location("ledger"), f"{run}/lake/ledger",
-                         f"{run}/checkpoints/ledger", max_files_per_trigger=FILES_PER_BATCH,
+    raw = erp.raw_location("ledger")
+    query = start_ingest(spark, spec, raw, f"{run}/lake/ledger", f"{run}/checkpoints/ledger",
+                         max_files_per_trigger=_files_per_batch(spark, raw),
                          null_counts_location=counts)
     query.awaitTermination()
     return running_null_counts(spark, counts, spec).select(
@@ -77,7 +88,8 @@ def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         time.sleep(0.05)
     query.stop()
     land_raw(lines.where(F.col("year") == last_year), incoming, spec.partitions)
-    query = start_ingest(spark, spec, incoming, lake, checkpoint, max_files_per_trigger=FILES_PER_BATCH)
+    query = start_ingest(spark, spec, incoming, lake, checkpoint,
+                         max_files_per_trigger=_files_per_batch(spark, incoming))
     query.awaitTermination()
     return read_streamed_lake(spark, lake, spec)
 
