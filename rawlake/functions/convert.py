@@ -38,7 +38,6 @@ MAX_EPOCH_SECONDS = 253402300799
 INTEGER_TYPES = ("tinyint", "smallint", "integer", "bigint")
 
 
-
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 

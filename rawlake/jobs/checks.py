@@ -54,7 +54,7 @@ def check_unique_combination_job(spark: SparkSession, data_dir: str) -> DataFram
         *spec.partitions, *spec.key_columns, "occurrences")
 
 
-# Reference SQL, DuckDB dialect.
+# Expected-result SQL, DuckDB dialect.
 LEDGER_NOT_NULL_SQL = """
 SELECT year, month, column_name, null_count FROM (
   SELECT year, month,
@@ -93,5 +93,5 @@ def _movement_repeats_sql() -> str:
             "WHERE event_id IS NOT NULL GROUP BY year, month, event_id HAVING count(*) > 1")
 
 
-# Reference SQL: repeated event ids within each movements lake partition.
+# Expected-result SQL: repeated event ids within each movements lake partition.
 MOVEMENT_ID_REPEATS_SQL = _movement_repeats_sql()

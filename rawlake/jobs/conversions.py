@@ -102,7 +102,7 @@ def parse_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _movements(spark, data_dir, cv.parse_epoch_millis("at").alias("at"))
 
 
-# Reference SQL, DuckDB dialect: cleaned raw ledger fields of data lines.
+# Expected-result SQL, DuckDB dialect: cleaned raw ledger fields of data lines.
 _LEDGER_DATA_SQL = r"""
 SELECT year, month, file_name, line_no,
        replace(nullif(f[2], '\N'), '"', '') AS col2, replace(nullif(f[3], '\N'), '"', '') AS col3,
@@ -114,7 +114,7 @@ SELECT year, month, file_name, line_no,
 FROM (SELECT *, string_split(line, '|') AS f FROM ledger_lines WHERE line_no > 1)
 """
 
-# Reference SQL: ledger integer fields.
+# Expected-result SQL: ledger integer fields.
 LEDGER_INTEGERS_SQL = f"""
 SELECT year, month, file_name, line_no,
        CASE WHEN regexp_full_match(col2, '[+-]?[0-9]+') THEN TRY_CAST(col2 AS BIGINT) END AS doc_no,
@@ -123,7 +123,7 @@ SELECT year, month, file_name, line_no,
 FROM ({_LEDGER_DATA_SQL})
 """
 
-# Reference SQL: SAP amounts.
+# Expected-result SQL: SAP amounts.
 LEDGER_SAP_AMOUNTS_SQL = f"""
 SELECT year, month, file_name, line_no,
        CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
@@ -133,7 +133,7 @@ FROM (SELECT *, trim(replace(replace(
         '.', ''), ',', '.')) AS t FROM ({_LEDGER_DATA_SQL}))
 """
 
-# Reference SQL: reversal flags.
+# Expected-result SQL: reversal flags.
 LEDGER_FLAGS_SQL = f"""
 SELECT year, month, file_name, line_no,
        CASE WHEN lower(col11) IN ('true', 't', '1') THEN TRUE
@@ -141,18 +141,18 @@ SELECT year, month, file_name, line_no,
 FROM ({_LEDGER_DATA_SQL})
 """
 
-# Reference SQL: texts cut to their lengths.
+# Expected-result SQL: texts cut to their lengths.
 LEDGER_TEXTS_SQL = f"""
 SELECT year, month, file_name, line_no, left(col1, 4) AS company, left(col5, 10) AS partner,
        left(col10, 200) AS item_text
 FROM ({_LEDGER_DATA_SQL})
 """
 
-# Reference SQL: currency codes as char(3).
+# Expected-result SQL: currency codes as char(3).
 LEDGER_CURRENCIES_SQL = (f"SELECT year, month, file_name, line_no, rpad(col7, 3, ' ') AS currency "
                          f"FROM ({_LEDGER_DATA_SQL})")
 
-# Reference SQL: posting dates.
+# Expected-result SQL: posting dates.
 LEDGER_POSTING_DATES_SQL = f"""
 SELECT year, month, file_name, line_no,
        CASE WHEN regexp_full_match(col8, '[0-9]{{8}}') THEN CAST(TRY_STRPTIME(col8, '%Y%m%d') AS DATE) END
@@ -160,7 +160,7 @@ SELECT year, month, file_name, line_no,
 FROM ({_LEDGER_DATA_SQL})
 """
 
-# Reference SQL: entry timestamps.
+# Expected-result SQL: entry timestamps.
 LEDGER_ENTRY_TIMES_SQL = f"""
 SELECT year, month, file_name, line_no,
        CASE WHEN regexp_full_match(col9, '[0-9]{{8}} [0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{2}}')
@@ -168,7 +168,7 @@ SELECT year, month, file_name, line_no,
 FROM ({_LEDGER_DATA_SQL})
 """
 
-# Reference SQL: partner credit limits.
+# Expected-result SQL: partner credit limits.
 PARTNER_CREDIT_LIMITS_SQL = r"""
 SELECT file_name, line_no,
        CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
@@ -177,7 +177,7 @@ FROM (SELECT file_name, line_no, replace(nullif(string_split(line, ';')[4], '\N'
       FROM partner_lines WHERE line_no > 1)
 """
 
-# Reference SQL: movement quantities as double and float.
+# Expected-result SQL: movement quantities as double and float.
 MOVEMENT_QUANTITIES_SQL = f"""
 SELECT partition_0, partition_1, file_name, line_no,
        CASE WHEN ok_text THEN TRY_CAST(qty AS DOUBLE) END AS qty_double,
@@ -186,12 +186,12 @@ FROM (SELECT *, regexp_full_match(qty, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+
       FROM ({MOVEMENT_FIELDS_SQL}))
 """
 
-# Reference SQL: movement tags cut to three characters.
+# Expected-result SQL: movement tags cut to three characters.
 MOVEMENT_TAGS_CUT_SQL = (f"SELECT partition_0, partition_1, file_name, line_no, "
                          f"list_transform(tags, lambda e: left(e, 3)) AS tags "
                          f"FROM ({MOVEMENT_TAGS_SQL})")
 
-# Reference SQL: movement send times from epoch seconds.
+# Expected-result SQL: movement send times from epoch seconds.
 MOVEMENT_SENT_SQL = f"""
 SELECT partition_0, partition_1, file_name, line_no,
        CASE WHEN s BETWEEN -62135596800 AND 253402300799.999
@@ -201,7 +201,7 @@ FROM (SELECT *, CASE WHEN regexp_full_match(sent, '[+-]?([0-9]+[.]?[0-9]*|[.][0-
       FROM ({MOVEMENT_FIELDS_SQL}))
 """
 
-# Reference SQL: movement event times from epoch milliseconds, milliseconds dropped.
+# Expected-result SQL: movement event times from epoch milliseconds, milliseconds dropped.
 MOVEMENT_AT_SQL = f"""
 SELECT partition_0, partition_1, file_name, line_no,
        CASE WHEN secs BETWEEN -62135596800 AND 253402300799

@@ -191,7 +191,7 @@ UNION ALL SELECT 'movements', count(*) FROM ({MOVEMENTS_MONTH_SQL})
     return written, counts, report
 
 
-# Reference SQL: rows each table's load writes for 2024/12, the row count of
+# Expected-result SQL: rows each table's load writes for 2024/12, the row count of
 # each lake afterwards, and the check report of the loaded partition.
 FLOW_ROWS_WRITTEN_SQL, FLOW_ROW_COUNTS_SQL, FLOW_CHECKS_SQL = _flow_sql()
 
@@ -238,5 +238,5 @@ def _partition_checks_sql():
     return f"SELECT *, failures = 0 AS passed FROM ({checks})"
 
 
-# Reference SQL: the per-partition check report after a full load of the flow.
+# Expected-result SQL: the per-partition check report after a full load of the flow.
 FLOW_PARTITION_CHECKS_SQL = _partition_checks_sql()

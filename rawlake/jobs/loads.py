@@ -149,7 +149,7 @@ def load_movements_month(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("year") == "2024") & (F.col("month") == "12"))
 
 
-# Reference SQL, DuckDB dialect, over the tables registered under their own
+# Expected-result SQL, DuckDB dialect, over the tables registered under their own
 # names: the lake rows the ledger mapping makes of every data line. Fields are
 # cut at '|', '\N' is NULL, '"' is deleted, line 1 of each file is dropped and
 # every column is converted by its declared type.
@@ -193,39 +193,39 @@ FROM (
 LAKE_COLUMNS = ("company, doc_no, item, account, partner, amount, currency, posting_date, "
                 "entry_ts, item_text, reversed, year, month")
 
-# Reference SQL: the ledger lake after reloading 2024/12.
+# Expected-result SQL: the ledger lake after reloading 2024/12.
 LEDGER_MONTH_RELOAD_SQL = f"""
 SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE NOT (year = '2024' AND month = '12')
 UNION ALL
 SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' AND month = '12'
 """
 
-# Reference SQL: the ledger lake after reloading the year 2023.
+# Expected-result SQL: the ledger lake after reloading the year 2023.
 LEDGER_YEAR_RELOAD_SQL = f"""
 SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE year <> '2023'
 UNION ALL
 SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2023'
 """
 
-# Reference SQL: the ledger lake after a full refresh.
+# Expected-result SQL: the ledger lake after a full refresh.
 LEDGER_FULL_RELOAD_SQL = f"SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL})"
 
-# Reference SQL: the ledger lake after appending 2024/12 once.
+# Expected-result SQL: the ledger lake after appending 2024/12 once.
 LEDGER_MONTH_APPEND_SQL = f"""
 SELECT {LAKE_COLUMNS} FROM lake_ledger
 UNION ALL
 SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' AND month = '12'
 """
 
-# Reference SQL: rows a dry run of the 2024/12 load returns.
+# Expected-result SQL: rows a dry run of the 2024/12 load returns.
 LEDGER_MONTH_DRY_RUN_SQL = (f"SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) "
                             "WHERE year = '2024' AND month = '12'")
 
-# Reference SQL: the ledger lake after reloading 2020/12, which has no raw files.
+# Expected-result SQL: the ledger lake after reloading 2020/12, which has no raw files.
 LEDGER_EMPTY_RELOAD_SQL = (f"SELECT {LAKE_COLUMNS} FROM lake_ledger "
                            "WHERE NOT (year = '2020' AND month = '12')")
 
-# Reference SQL: the ledger lake after backfilling every month of 2021 to 2024.
+# Expected-result SQL: the ledger lake after backfilling every month of 2021 to 2024.
 LEDGER_BACKFILL_SQL = f"""
 SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE year NOT IN ('2021', '2022', '2023', '2024')
 UNION ALL
@@ -233,14 +233,14 @@ SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL})
 WHERE year IN ('2021', '2022', '2023', '2024')
 """
 
-# Reference SQL: monthly totals of 2024 after reloading the year.
+# Expected-result SQL: monthly totals of 2024 after reloading the year.
 MONTHLY_LEDGER_TOTALS_SQL = f"""
 SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE posting_date IS NULL) AS n_undated,
        CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total
 FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' GROUP BY month
 """
 
-# Reference SQL: the reversals lake rows of every kept ledger line.
+# Expected-result SQL: the reversals lake rows of every kept ledger line.
 LEDGER_REVERSALS_ALL_SQL = f"""
 SELECT doc_no, item,
        CASE WHEN amount IS NULL THEN NULL ELSE TRY_CAST(amount AS DECIMAL(15,2)) END AS reversed_amount,
@@ -249,11 +249,11 @@ FROM ({CONVERTED_LEDGER_SQL})
 WHERE replace(nullif(string_split(line, '|')[11], '\\N'), '"', '') IN ('1', 'T', 'true', 'TRUE')
 """
 
-# Reference SQL: the reversals lake partition 2024/12.
+# Expected-result SQL: the reversals lake partition 2024/12.
 LEDGER_REVERSALS_SQL = (f"SELECT * FROM ({LEDGER_REVERSALS_ALL_SQL}) "
                         "WHERE year = '2024' AND month = '12'")
 
-# Reference SQL: the partner lake rows of every partner data line. Fields are
+# Expected-result SQL: the partner lake rows of every partner data line. Fields are
 # cut at ';', '"' is deleted from col1..col6, col7 is parsed as a JSON array
 # whose elements are cleaned and cut to eight characters.
 PARTNERS_LAKE_SQL = r"""
@@ -282,7 +282,7 @@ FROM (
 
 PARTNER_COLUMNS = "partner_id, name, country, credit_limit, created_on, blocked, groups"
 
-# Reference SQL: the partner lake after a full refresh.
+# Expected-result SQL: the partner lake after a full refresh.
 PARTNERS_FULL_SQL = f"SELECT {PARTNER_COLUMNS} FROM ({PARTNERS_LAKE_SQL})"
 
 
@@ -308,14 +308,14 @@ JOIN ({MOVEMENT_QUANTITIES_SQL}) q USING ({key})
 """
 
 
-# Reference SQL: the movement lake rows of every non-blank movement line.
+# Expected-result SQL: the movement lake rows of every non-blank movement line.
 MOVEMENTS_LAKE_SQL = _movements_lake_sql()
 
 MOVEMENT_COLUMNS = "event_id, shipment, partner, status, tags, \"at\", sent, qty, ok, year, month"
 
-# Reference SQL: the movements lake partition 2024/12 after its load.
+# Expected-result SQL: the movements lake partition 2024/12 after its load.
 MOVEMENTS_MONTH_SQL = (f"SELECT {MOVEMENT_COLUMNS} FROM ({MOVEMENTS_LAKE_SQL}) "
                        "WHERE year = '2024' AND month = '12'")
 
-# Reference SQL: the movements lake after a full load and a reload of 2024.
+# Expected-result SQL: the movements lake after a full load and a reload of 2024.
 MOVEMENTS_ALL_SQL = f"SELECT {MOVEMENT_COLUMNS} FROM ({MOVEMENTS_LAKE_SQL})"

@@ -199,7 +199,7 @@ def project_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.substring("partition_1", 1, 2).alias(spec.partitions[1]))
 
 
-# Reference SQL, DuckDB dialect, over the raw line tables.
+# Expected-result SQL, DuckDB dialect, over the raw line tables.
 LEDGER_FIELDS_SQL = ("SELECT year, month, file_name, line_no, "
                      + ", ".join(f"nullif(string_split(line, '|')[{i}], '\\N') AS col{i}"
                                  for i in range(1, 12))
@@ -249,7 +249,7 @@ MOVEMENT_PARTITIONS_SQL = ("SELECT partition_0, partition_1, file_name, line_no,
                            "left(partition_0, 4) AS year, left(partition_1, 2) AS month "
                            "FROM movement_lines WHERE trim(line) <> ''")
 
-# Reference SQL, DuckDB dialect: the nine mapped keys of every non-blank
+# Expected-result SQL, DuckDB dialect: the nine mapped keys of every non-blank
 # movement line as text, keys matched in any case (first match wins).
 MOVEMENT_KEYS = ("id", "shipment", "partner", "status", "tags", "at", "sent", "qty", "ok")
 
@@ -267,7 +267,7 @@ MOVEMENT_JSON_FIELDS_SQL = (
     + " FROM (SELECT *, CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT' "
       "THEN CAST(line AS JSON) END AS j FROM movement_lines WHERE trim(line) <> '')")
 
-# Reference SQL: movement tags as arrays, empty or non-arrays NULL, uncut.
+# Expected-result SQL: movement tags as arrays, empty or non-arrays NULL, uncut.
 MOVEMENT_TAGS_SQL = f"""
 SELECT partition_0, partition_1, file_name, line_no,
        CASE WHEN json_type(CAST(t AS JSON)) = 'ARRAY' AND json_array_length(CAST(t AS JSON)) > 0

@@ -104,6 +104,6 @@ def _streams_sql():
     return LEDGER_FULL_RELOAD_SQL, movements, checks
 
 
-# Reference SQL, DuckDB dialect: what the streamed lakes and counts hold once
+# Expected-result SQL, DuckDB dialect: what the streamed lakes and counts hold once
 # every file has been processed.
 STREAMED_LEDGER_SQL, STREAMED_MOVEMENTS_SQL, STREAMED_NULL_COUNTS_SQL = _streams_sql()

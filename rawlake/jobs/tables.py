@@ -154,7 +154,7 @@ def validate_flow_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping_violations(erp.table("flow_tables"), erp.table("flow_columns"))
 
 
-# Reference SQL, DuckDB dialect.
+# Expected-result SQL, DuckDB dialect.
 LAKE_LEDGER_ROWS_SQL = ("SELECT company, doc_no, item, account, partner, amount, currency, "
                         "posting_date, entry_ts, item_text, reversed, year, month FROM lake_ledger")
 
@@ -181,7 +181,7 @@ DROPPED_TABLES_SQL = (f"SELECT target_table AS table_name, 'raw' AS zone, false
                       f"true AS files_kept FROM ({_ACTIVE_ERP_TABLES}) UNION ALL "
                       f"SELECT target_table, 'lake', false, true FROM ({_ACTIVE_ERP_TABLES})")
 
-# Reference SQL: tables declared by provisioning the erp flow over existing files.
+# Expected-result SQL: tables declared by provisioning the erp flow over existing files.
 PROVISIONED_TABLES_SQL = """
 SELECT 'ledger' AS table_name, 'raw' AS zone, 13 AS n_columns,
        (SELECT count(*) FROM (SELECT DISTINCT year, month FROM ledger_lines)) AS n_partitions
@@ -194,7 +194,7 @@ UNION ALL SELECT 'partners', 'lake', 7, 0
 UNION ALL SELECT 'movements', 'lake', 11, 0
 """
 
-# Reference SQL: mapping rule violations of every flow.
+# Expected-result SQL: mapping rule violations of every flow.
 MAPPING_VIOLATIONS_SQL = """
 WITH t AS (
   SELECT *, row_number() OVER () AS ord FROM flow_tables
