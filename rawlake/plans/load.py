@@ -24,7 +24,7 @@ from rawlake.plans.sinks import append_lake, overwrite_lake
 from rawlake.sources import storage
 from rawlake.sources.fields import delimited_fields, json_fields, non_blank
 from rawlake.sources.text import partition_folder, scan_lines, with_row_numbers
-from rawlake.spec import FlowSpec, TableSpec, partition_prefix
+from rawlake.spec import FlowSpec, MappingError, TableSpec, partition_prefix
 
 
 @dataclass
@@ -100,6 +100,44 @@ def load_table(spark: SparkSession, table: TableSpec, raw_location: str, lake_lo
     return LoadResult(table.name, int(observation.get["rows"]) if has_input else 0)
 
 
+def load_partitions(spark: SparkSession, table: TableSpec, raw_location: str, lake_location: str,
+                    partitions, options: LoadOptions | None = None) -> LoadResult:
+    """Reload several complete partitions in one job.
+
+    One scan reads only the listed partition folders and one write replaces
+    exactly the partitions that receive rows (a dynamic partition overwrite);
+    no other partition is touched. Meant for partitions known to have kept
+    raw lines, such as stale ones found by reconciling counts; a partition
+    whose lines are all filtered out keeps its old rows, so empty partitions
+    must be cleared with ``load_table``.
+    """
+    options = options or LoadOptions()
+    parts = list(table.partitions)
+    wanted = []
+    for values in partitions:
+        prefix = partition_prefix(parts, values)
+        if len(prefix) != len(parts):
+            raise MappingError(f"Missing partition: {parts[len(prefix)]}")
+        wanted.append("/".join(v for _, v in prefix))
+    if not wanted:
+        return LoadResult(table.name, 0)
+    where = table.where_condition or options.where_condition
+    lines = scan_lines(spark, raw_location, parts, table.is_hive)
+    # A predicate on partition columns only: the scan lists and reads just these folders.
+    lines = lines.where(F.concat_ws("/", *[F.col(p) for p in parts]).isin(wanted))
+    if table.needs_row_number(where):
+        lines = with_row_numbers(lines)
+    cleaned = filter_where(clean_raw(raw_fields(lines, table), table), where)
+    rows = project_lake(cleaned, table, options)
+    observation = Observation(f"reload_{table.name}")
+    counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    (counted.select(*[F.col(f.name) for f in table.lake_schema().fields])
+     .hint("rebalance", *parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(lake_location))
+    return LoadResult(table.name, int(observation.get["rows"]))
+
+
 def load_flow(spark: SparkSession, flow: FlowSpec, raw_location_of, lake_location_of,
               partition=None, options: LoadOptions | None = None, tables=None) -> list[LoadResult]:
     """Load every chosen (default: every non-excluded) table in mapping order.

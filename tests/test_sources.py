@@ -89,3 +89,19 @@ def test_json_fields_match_keys_in_any_case(spark):
     got = [tuple(r) for r in df.select(*json_fields(F.col("line"), ["id", "tags", "ok", "qty"])).collect()]
     assert got == [("7", '["a",null]', "true", "1,5"), ("8", None, None, None),
                    (None, None, None, None), (None, None, None, None), (None, None, "false", None)]
+
+
+def test_row_numbers_without_broadcast(spark, scratch):
+    land_raw(_lines(spark), scratch, ("year", "month"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = scan_lines(spark, scratch, ("year", "month"), True)
+        numbered = with_row_numbers(lines, broadcast_bytes=0)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        got = sorted(numbered.select("year", "month", "file_name", "row_num", "line").collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    assert got == sorted(_lines(spark).collect())
