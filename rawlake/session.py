@@ -28,10 +28,20 @@ SESSION_SETTINGS = {
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings the loaders depend on to an existing session."""
+    """Apply the settings the loaders depend on to an existing session.
+
+    File splits are also frozen: Spark sizes them from the cluster's current
+    parallelism, which changes when executors come and go, and line numbers
+    need the same splits in the job that counts lines per split and in the
+    job that loads them. The minimum split count is therefore fixed once (at
+    today's parallelism) unless the session already sets it.
+    """
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum",
+                       str(spark.sparkContext.defaultParallelism))
     return spark
 
 

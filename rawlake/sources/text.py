@@ -109,13 +109,20 @@ def with_row_numbers(df: DataFrame, broadcast_bytes: int = BROADCAST_OFFSETS_BYT
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (per_split.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-               .select("file_path", "_block", "_first", "_offset"))
+               .select("file_path", "_block", "_first", "_offset", "_n"))
     location = new_run_folder(spark, "line-offsets")
     offsets.write.parquet(location)
     size = sum(n for _, n in storage.file_listing(spark, location))
     offsets = spark.read.parquet(location)
     if size <= broadcast_bytes:
         offsets = F.broadcast(offsets)
-    numbered = base.join(offsets, ["file_path", "_block"], "inner")
-    row_num = (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("bigint")
-    return numbered.withColumn("row_num", row_num).drop("_rid", "_first", "_offset")
+    numbered = base.join(offsets, ["file_path", "_block"], "left")
+    index = F.col("_rid") - F.col("_first")
+    # A split without counted lines, or a line outside its split's count,
+    # means the files or their splits changed between the two jobs: fail
+    # rather than misnumber or lose lines.
+    consistent = F.col("_first").isNotNull() & (index >= 0) & (index < F.col("_n"))
+    row_num = F.when(consistent, index + F.col("_offset") + 1).otherwise(F.raise_error(F.lit(
+        "file splits changed between counting and reading lines; rerun the load")))
+    return (numbered.withColumn("row_num", row_num.cast("bigint"))
+            .drop("_rid", "_first", "_offset", "_n"))

@@ -105,3 +105,20 @@ def test_row_numbers_without_broadcast(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in plan
     assert got == sorted(_lines(spark).collect())
+
+
+def test_changed_splits_fail_instead_of_misnumbering(spark, scratch):
+    import pytest
+
+    rows = [(f"f{k}.txt", i, f"{k}-{i} " + "y" * 50) for k in range(3) for i in range(1, 400)]
+    land_raw(spark.createDataFrame(rows, "file_name string, line_no long, line string"), scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        numbered = with_row_numbers(scan_lines(spark, scratch))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        with pytest.raises(Exception, match="file splits changed"):
+            numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
