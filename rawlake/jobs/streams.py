@@ -68,6 +68,21 @@ def stream_partition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         *spec.partitions, "column_name", "null_count")
 
 
+def stream_movement_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running NULL counts per movements partition and non-nullable column."""
+    erp = ErpData(spark, data_dir)
+    spec = erp.spec("movements")
+    run = erp.run_folder("stream-movement-checks")
+    counts = f"{run}/checks/not_null"
+    raw = erp.raw_location("movements")
+    query = start_ingest(spark, spec, raw, f"{run}/lake/movements", f"{run}/checkpoints/movements",
+                         max_files_per_trigger=_files_per_batch(spark, raw),
+                         null_counts_location=counts)
+    query.awaitTermination()
+    return running_null_counts(spark, counts, spec).select(
+        *spec.partitions, "column_name", "null_count")
+
+
 def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ledger stream after its first batches, land more files, restart.
 
@@ -101,9 +116,14 @@ def _streams_sql():
     movements = ("SELECT event_id, shipment, partner, status, tags, \"at\", sent, qty, ok, year, month "
                  f"FROM ({MOVEMENTS_LAKE_SQL})")
     checks = LEDGER_NOT_NULL_SQL.replace("FROM lake_ledger", f"FROM ({CONVERTED_LEDGER_SQL})")
-    return LEDGER_FULL_RELOAD_SQL, movements, checks
+    movement_checks = " UNION ALL ".join(
+        f"SELECT year, month, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) "
+        f"AS null_count FROM ({MOVEMENTS_LAKE_SQL}) GROUP BY year, month"
+        for c in ("event_id", "shipment", "status", "at"))
+    return LEDGER_FULL_RELOAD_SQL, movements, checks, movement_checks
 
 
 # Expected-result SQL, DuckDB dialect: what the streamed lakes and counts hold once
 # every file has been processed.
-STREAMED_LEDGER_SQL, STREAMED_MOVEMENTS_SQL, STREAMED_NULL_COUNTS_SQL = _streams_sql()
+(STREAMED_LEDGER_SQL, STREAMED_MOVEMENTS_SQL, STREAMED_NULL_COUNTS_SQL,
+ STREAMED_MOVEMENT_NULL_COUNTS_SQL) = _streams_sql()

@@ -60,16 +60,20 @@ def scan_raw(spark: SparkSession, table: TableSpec, raw_location: str, prefix=()
 
 
 def lake_rows(spark: SparkSession, table: TableSpec, raw_location: str, partition=None,
-              options: LoadOptions | None = None, keep=(), with_sources: bool = False) -> DataFrame:
+              options: LoadOptions | None = None, keep=(), with_sources: bool = False,
+              row_numbers: bool | None = None) -> DataFrame:
     """Converted lake rows for one partition prefix (or the whole source).
 
     The table's own filter replaces the caller's; both see cleaned raw
-    strings and ``row_num``.
+    strings and ``row_num``. Line numbers are computed only when the filter
+    or a formula uses them, unless ``row_numbers`` asks for them.
     """
     options = options or LoadOptions()
     prefix = partition_prefix(table.partitions, partition)
     where = table.where_condition or options.where_condition
-    raw = scan_raw(spark, table, raw_location, prefix, table.needs_row_number(where))
+    if row_numbers is None:
+        row_numbers = table.needs_row_number(where)
+    raw = scan_raw(spark, table, raw_location, prefix, row_numbers)
     cleaned = filter_where(clean_raw(raw, table), where)
     return project_lake(cleaned, table, options, keep=keep, with_sources=with_sources)
 
@@ -100,6 +104,36 @@ def load_table(spark: SparkSession, table: TableSpec, raw_location: str, lake_lo
     return LoadResult(table.name, int(observation.get["rows"]) if has_input else 0)
 
 
+def load_with_quarantine(spark: SparkSession, table: TableSpec, raw_location: str,
+                         lake_location: str, quarantine_location: str, staging_location: str,
+                         partition=None, options: LoadOptions | None = None) -> DataFrame:
+    """Load a partition prefix, diverting lines with a failed conversion.
+
+    A kept line fails when any mapped column has a present raw value that
+    converts to NULL. Converted rows are staged once (cutting the lineage so
+    the raw files are read once); clean rows replace the lake partition and
+    failing lines go to the quarantine table with the raw text, the line
+    number and the failing column names in mapping order. Returns the
+    quarantine rows written by this load.
+    """
+    from rawlake.operators.profile import failed_columns
+
+    prefix = partition_prefix(table.partitions, partition)
+    rows = lake_rows(spark, table, raw_location, dict(prefix), options,
+                     keep=("file_name", "row_num", "line"), with_sources=True, row_numbers=True)
+    tagged = rows.withColumn("failed_columns", failed_columns(table))
+    tagged.write.mode("overwrite").parquet(staging_location)
+    staged = spark.read.parquet(staging_location)
+    overwrite_lake(staged.where(F.size("failed_columns") == 0), lake_location, table, prefix)
+    quarantined = staged.where(F.size("failed_columns") > 0).select(
+        "file_name", F.col("row_num").alias("line_no"), "line", "failed_columns", *table.partitions)
+    writer = quarantined.write.mode("overwrite")
+    if table.partitions:
+        writer = writer.partitionBy(*table.partitions)
+    writer.parquet(quarantine_location)
+    return spark.read.parquet(quarantine_location)
+
+
 def load_partitions(spark: SparkSession, table: TableSpec, raw_location: str, lake_location: str,
                     partitions, options: LoadOptions | None = None) -> LoadResult:
     """Reload several complete partitions in one job.
