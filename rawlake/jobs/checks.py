@@ -35,6 +35,15 @@ def check_raw_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_not_null(raw, columns, spec.partitions)
 
 
+def check_raw_not_null_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing raw keys per movements folder for the non-nullable mapped keys."""
+    erp = ErpData(spark, data_dir)
+    spec = erp.spec("movements")
+    raw = scan_raw(spark, spec, erp.raw_location("movements"), ())
+    columns = [c.raw_name for c in spec.columns if not c.nullable]
+    return check_not_null(raw, columns, spec.partitions)
+
+
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated movement event ids within each partition of the movements lake."""
     erp = ErpData(spark, data_dir)
@@ -95,3 +104,16 @@ def _movement_repeats_sql() -> str:
 
 # Expected-result SQL: repeated event ids within each movements lake partition.
 MOVEMENT_ID_REPEATS_SQL = _movement_repeats_sql()
+
+
+def _movement_raw_nulls_sql() -> str:
+    from rawlake.jobs.scans import MOVEMENT_JSON_FIELDS_SQL
+
+    return " UNION ALL ".join(
+        f"SELECT partition_0 AS year, partition_1 AS month, '{k}' AS column_name, "
+        f"count(*) FILTER (WHERE \"{k}\" IS NULL) AS null_count FROM ({MOVEMENT_JSON_FIELDS_SQL}) "
+        "GROUP BY ALL" for k in ("id", "shipment", "status", "at"))
+
+
+# Expected-result SQL: missing raw keys per movements folder.
+MOVEMENT_RAW_NOT_NULL_SQL = _movement_raw_nulls_sql()
