@@ -21,7 +21,7 @@ class ErpCatalogRun:
     def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
         self.erp = ErpData(spark, data_dir)
         self.run = self.erp.run_folder(purpose)
-        self.cat = Catalog(spark)
+        self.cat = Catalog(spark, f"{self.run}/catalog")
         self.ledger_lake = f"{self.run}/lake/ledger"
 
     def raw_location(self, table: TableSpec) -> str:

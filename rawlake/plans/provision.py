@@ -17,15 +17,21 @@ from rawlake.spec import FlowSpec, TableSpec
 
 
 class Catalog:
-    """Two fresh databases of one run: one for raw tables, one for lake tables."""
+    """Two fresh databases of one run: one for raw tables, one for lake tables.
 
-    def __init__(self, spark: SparkSession):
+    With ``location`` the databases' own folders go there instead of the
+    session's warehouse folder; the tables themselves are external and live
+    where their files are.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
         tag = uuid.uuid4().hex[:10]
         self.spark = spark
         self.raw_db = f"raw_{tag}"
         self.lake_db = f"lake_{tag}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.raw_db}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.lake_db}")
+        for db in (self.raw_db, self.lake_db):
+            where = f" LOCATION '{location.rstrip('/')}/{db}'" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
 
     def raw(self, name: str) -> str:
         return f"{self.raw_db}.{name}"
