@@ -155,3 +155,36 @@ def test_plan_prunes_partitions_and_stays_in_the_jvm(spark, scratch):
     assert rows.count() == 6
     numbered = _plan(lake_rows(spark, orders_table(), raw, {"year": "2021"}))
     assert "Window" not in numbered and "BatchEvalPython" not in numbered
+
+
+def test_load_partitions_replaces_only_listed(spark, scratch):
+    from rawlake.plans.load import load_partitions
+
+    raw, lake = f"{scratch}/raw", f"{scratch}/lake"
+    land_orders(spark, raw)
+    spec = orders_table()
+    load_table(spark, spec, raw, lake, None)
+    changed = dict(ORDERS)
+    changed[("2021", "01", "a.csv")] = ORDERS[("2021", "01", "a.csv")][:2]
+    changed[("2022", "01", "c.csv")] = ORDERS[("2022", "01", "c.csv")] + ["10|New|2,00|20220102"]
+    raw2 = f"{scratch}/raw2"
+    land_orders(spark, raw2, changed)
+    result = load_partitions(spark, spec, raw2, lake, [{"year": "2022", "month": "01"}])
+    assert result.rows_written == 2
+    assert _months(spark, lake) == {("2021", "01"): 5, ("2021", "02"): 1, ("2022", "01"): 2}
+    with pytest.raises(MappingError, match="Missing partition"):
+        load_partitions(spark, spec, raw2, lake, [{"year": "2021"}])
+
+
+def test_quarantine_splits_failing_lines(spark, scratch):
+    from rawlake.plans.load import load_with_quarantine
+
+    raw = f"{scratch}/raw"
+    land_orders(spark, raw)
+    quarantined = load_with_quarantine(spark, orders_table(), raw, f"{scratch}/lake",
+                                       f"{scratch}/quarantine", f"{scratch}/staging",
+                                       {"year": "2021", "month": "01"})
+    got = sorted((r.line_no, r.line, tuple(r.failed_columns)) for r in quarantined.collect())
+    assert got == [(4, "2||oops|00000000", ("amount", "order_date"))]
+    kept = read_lake(spark, f"{scratch}/lake", orders_table())
+    assert kept.count() == 4
