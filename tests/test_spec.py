@@ -88,3 +88,23 @@ def test_mapping_violations(spark):
         ("a", 2, "duplicate_name"), ("a", 3, "partition_clash"),
         ("a", 4, "bad_name"), ("a", 4, "bad_type"), ("a", 6, "blank_name"),
     ])
+
+
+def test_invalid_tables_are_refused_one_by_one(spark, data_root):
+    import os
+
+    from rawlake.spec import load_flow
+
+    folder = os.path.join(data_root, "odd")
+    tables = spark.read.parquet(os.path.join(folder, "flow_tables.parquet"))
+    columns = spark.read.parquet(os.path.join(folder, "flow_columns.parquet"))
+    found = {(r.flow, r.target_table, r.position, r.rule)
+             for r in mapping_violations(tables, columns).collect()}
+    assert ("erp", "ledger", 8, "bad_type") in found
+    assert ("erp", "movements", 7, "bad_type") in found
+    flow = load_flow(tables, columns, "erp")
+    assert flow.table("partners").name == "partners"
+    with pytest.raises(MappingError, match="bad_type"):
+        flow.table("ledger")
+    with pytest.raises(MappingError):
+        flow.active_tables()
