@@ -28,10 +28,11 @@ class FlowRun:
     """Lake folders of one run of the erp flow; the ledger lake starts from
     the table earlier loads left behind, the others start empty."""
 
-    def __init__(self, erp: ErpData, purpose: str):
+    def __init__(self, erp: ErpData, purpose: str, seed_ledger: bool = True):
         self.erp = erp
         self.run = erp.run_folder(purpose)
-        self.ledger_lake = erp.seed_ledger_lake(self.run)
+        self.ledger_lake = (erp.seed_ledger_lake(self.run) if seed_ledger
+                            else f"{self.run}/lake/ledger")
 
     def raw_location(self, table: TableSpec) -> str:
         return self.erp.raw_location(RAW_SOURCE[table.name])
@@ -132,7 +133,9 @@ def check_flow_month(spark: SparkSession, data_dir: str) -> DataFrame:
     fails when any check fails, which is reported here as the saved report.
     """
     erp = ErpData(spark, data_dir)
-    run = FlowRun(erp, "flow-checks")
+    # The checks read only the loaded partition, which the load replaces, so
+    # the ledger's older partitions are not copied in first.
+    run = FlowRun(erp, "flow-checks", seed_ledger=False)
     load_flow(spark, erp.flow(), run.raw_location, run.lake_location, FLOW_MONTH)
     location = f"{run.run}/reports/checks"
     flow_checks(run, FLOW_MONTH).write.mode("overwrite").parquet(location)
