@@ -21,6 +21,9 @@ from rawlake.streaming.ingest import read_streamed_lake, running_null_counts, st
 # arriving a few at a time whatever the data size.
 TARGET_BATCHES = 8
 
+# Longest wait for the first batches before the restart scenario stops its stream.
+STOP_WAIT_SECONDS = 600
+
 
 def _files_per_batch(spark: SparkSession, location: str) -> int:
     files, _ = storage.content_summary(spark, location)
@@ -99,7 +102,13 @@ def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     land_raw(lines.where(F.col("year") != last_year), incoming, spec.partitions)
     query = start_ingest(spark, spec, incoming, lake, checkpoint, max_files_per_trigger=1,
                          available_now=False)
-    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+    deadline = time.time() + STOP_WAIT_SECONDS
+    while query.isActive and time.time() < deadline:
+        progress = query.lastProgress
+        # Stop once a second batch has started, or when the stream is idle
+        # because everything landed so far fits in the first batch.
+        if progress is not None and (progress["batchId"] >= 1 or progress["numInputRows"] == 0):
+            break
         time.sleep(0.05)
     query.stop()
     land_raw(lines.where(F.col("year") == last_year), incoming, spec.partitions)
