@@ -28,7 +28,7 @@ from rawlake.llm.saved import saved
 
 GRAM = 32
 # Context text that goes through one transform.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 ROWS_PER_BATCH = 50_000
 
 
@@ -164,34 +164,50 @@ def _shared(ordered: np.ndarray) -> np.ndarray:
     return np.r_[False, same][:len(ordered)] | np.r_[same, False][:len(ordered)]
 
 
-def alike(contexts: list[bytes], anchor_places: list[int], length: int) -> list[int]:
-    """The contexts of one anchor that may share a string of ``length`` bytes with another.
+def _longest_shared(sides: list[bytes]) -> list[int]:
+    """For each string, the longest prefix that it shares with any other of the list."""
+    order = sorted(range(len(sides)), key=sides.__getitem__)
+    width = max(map(len, sides))
+    numbers = [int.from_bytes(sides[i].ljust(width, b"\0")) for i in order]
+    longest = [0] * len(sides)
+    for at, (one, other) in enumerate(zip(order, order[1:])):
+        differing = (numbers[at] ^ numbers[at + 1]).bit_length()
+        shared = min(width - (differing + 7) // 8, len(sides[one]), len(sides[other]))
+        longest[one] = max(longest[one], shared)
+        longest[other] = shared
+    return longest
 
-    Such a string has half of its bytes beside the anchor on one side of it.
+
+def shared_parts(contexts: list[bytes], places: list[int], length: int) -> Iterator[tuple[int, int, int]]:
+    """(number, start, end) of the parts of one anchor's contexts that others may repeat.
+
+    What a context shares with others reaches from the anchor as far as its
+    nearest neighbours in sorted order do, to the left and to the right.
     """
-    half = (length - GRAM + 1) // 2
-    sides = {}
-    for number, (context, place) in enumerate(zip(contexts, anchor_places)):
-        if place >= half:
-            sides.setdefault((0, context[place - half:place]), []).append(number)
-        if len(context) >= place + GRAM + half:
-            sides.setdefault((1, context[place + GRAM:place + GRAM + half]), []).append(number)
-    return sorted({number for numbers in sides.values() if len(numbers) > 1 for number in numbers})
+    left = _longest_shared([context[:place][::-1] for context, place in zip(contexts, places)])
+    right = _longest_shared([context[place:] for context, place in zip(contexts, places)])
+    for number, place in enumerate(places):
+        if left[number] + right[number] >= length:
+            yield number, place - left[number], place + right[number]
 
 
 def sorted_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in the order of their first ``depth`` bytes at least, by doubling."""
-    ranks, known = data.astype(np.int64) + 1, 1
+    # The first key is eight bytes at once.
+    padded, known = np.append(data, np.zeros(8, np.uint8)), 8
+    keys = np.zeros(len(data), np.uint64)
+    for step in range(known):
+        keys = (keys << np.uint64(8)) | padded[step:step + len(data)]
     while True:
-        behind = np.zeros(len(data), np.int64)
-        behind[:-known] = ranks[known:]
-        keys = ranks * (int(ranks.max()) + 1) + behind
-        order = np.argsort(keys, kind="stable")
-        known *= 2
+        order = np.argsort(keys)
         if known >= min(depth, len(data)):
             return order
         ordered = keys[order]
+        ranks = np.empty(len(data), np.int64)
         ranks[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+        keys = ranks * (len(data) + 1)
+        keys[:-known] += ranks[known:]
+        known *= 2
 
 
 def groups_by_prefix(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,10 +278,11 @@ def _compared(contexts: DataFrame, length: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, ids, starts, size = [], [], [], 0
         for group in _by_gram(row for batch in batches for row in rows(batch, "gram", "id", "start", "text", "place")):
-            for number in alike([row[3] for row in group], [row[4] for row in group], length):
-                texts.append(group[number][3])
+            parts = shared_parts([row[3] for row in group], [row[4] for row in group], length)
+            for number, start, end in parts:
+                texts.append(group[number][3][start:end])
                 ids.append(group[number][1])
-                starts.append(group[number][2])
+                starts.append(group[number][2] + start)
                 size += len(texts[-1])
             if size >= CHUNK_BYTES:
                 yield found(texts, ids, starts)
