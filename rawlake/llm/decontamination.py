@@ -202,7 +202,7 @@ def _search(texts: pa.BinaryArray, index: BenchmarkIndex) -> Iterator[tuple[int,
         for row, words in enumerate(np.diff(firsts).tolist()):
             _, runs, items = found.get(row, ((), {}, ()))
             yield (words, merged(span for key, span in runs.items() if len(key) == 3),
-                   sorted({index.names[item] for item in items}))
+                   sorted({index.names[item] for item in items} - {None}))
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
@@ -256,7 +256,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gr
                     spans += [(old["start"], old["end"]) for old in spans_before]
                     columns[0].append(words)
                     columns[1].append([{"start": a, "end": b} for a, b in merged(spans)])
-                    columns[2].append(sorted({*names, *names_before} - {None}))
+                    columns[2].append(sorted({*names, *names_before}))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("text"), pa.array(columns[0], pa.int64()),
                      pa.array(columns[1], batch.schema.field("spans").type),
