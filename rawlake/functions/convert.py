@@ -102,7 +102,10 @@ def cast_char(c, length: int) -> Column:
 
 def parse_array(c) -> Column:
     """JSON array text to ``array<string>``; an empty array or non-array is NULL."""
-    arr = F.from_json(_col(c), "array<string>")
+    # Inside an object, text behind the array is an error instead of ignored.
+    held = F.from_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")), "struct<v:array<string>>",
+                       {"allowSingleQuotes": "false"})
+    arr = F.when(_col(c).rlike(r"^\s*\["), held["v"])
     return F.when(F.size(arr) > 0, arr)
 
 
@@ -124,13 +127,19 @@ def parse_timestamp(c, pattern: str = DEFAULT_DATETIME_FORMAT) -> Column:
     if offset is not None:
         c = F.concat(c.substr(1, offset), F.lit("."), c.substr(offset + 1, 1 << 20))
         pattern = pattern[:offset] + "." + pattern[offset:]
-    parsed = F.try_to_timestamp(c, F.lit(spark_pattern(pattern)))
-    return parsed.cast("timestamp_ntz")
+    parsed = F.try_to_timestamp(c, F.lit(spark_pattern(pattern))).cast("timestamp_ntz")
+    return _plain_year(c, parsed)
 
 
 def parse_date(c, pattern: str = DEFAULT_DATE_FORMAT) -> Column:
     """Text in a mapping pattern to a date; impossible dates are NULL."""
-    return F.call_function("try_to_date", _col(c), F.lit(spark_pattern(pattern)))
+    c = _col(c)
+    return _plain_year(c, F.call_function("try_to_date", c, F.lit(spark_pattern(pattern))))
+
+
+def _plain_year(text: Column, parsed: Column) -> Column:
+    """``parsed`` unless the text has a signed year or one outside 1 to 9999."""
+    return F.when(~text.rlike(r"^\s*[+-]") & F.year(parsed).between(1, 9999), parsed)
 
 
 def parse_epoch_seconds(c) -> Column:

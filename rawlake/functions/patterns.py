@@ -9,9 +9,9 @@ plan is built:
 * Joda's ``Z``/``ZZ`` offsets become ``XX``/``XXX``.
 * Joda accepts any number of digits for a numeric field that is set off by
   literals (``1/2/2021`` under ``dd/MM/yyyy``); Spark's two-letter fields want
-  exactly two. Such free-standing day, month, hour, minute and second fields
-  are reduced to one letter, which accepts one or two digits. Fields packed
-  against each other (``yyyyMMdd``) keep their fixed widths.
+  exactly two. Such free-standing day and month fields are reduced to one
+  letter, which accepts one or two digits. Times and fields packed against
+  each other (``yyyyMMdd``) keep their fixed widths.
 
 A fraction packed directly after the seconds (``ssSSS``) cannot be parsed by
 Spark; ``fraction_offset`` gives where to insert a ``.`` in both the value and
@@ -22,8 +22,8 @@ from __future__ import annotations
 
 import re
 
-# Numeric fields whose width Joda leaves free when set off by literals.
-FREE_WIDTH_LETTERS = "dMHhmsk"
+# Fields that may have one or two digits when set off by literals; times always have two.
+FREE_WIDTH_LETTERS = "dM"
 
 # Week-based fields, which Spark cannot parse; a pattern using one is refused
 # when the plan is built, before anything is written.

@@ -15,6 +15,7 @@ of its own, seeded from ``lake_ledger``, so reruns start from the same state.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from rawlake.plans.sinks import overwrite_lake, read_lake
 from rawlake.session import new_run_folder, prepare_session, shared_root
 from rawlake.sources import storage
 from rawlake.sources.landing import land_raw
-from rawlake.spec import FlowSpec, TableSpec, load_flow
+from rawlake.spec import DECLARED_TYPES, FlowSpec, TableSpec, load_flow
 
 FLOW = "erp"
 
@@ -64,13 +65,27 @@ class ErpData:
     def spec(self, name: str) -> TableSpec:
         return self.flow().table(name)
 
+    def declared(self, name: str) -> TableSpec:
+        """A mapping for jobs that only read raw files or a lake; loads take spec().
+
+        A ledger column without a valid type has the one that earlier loads
+        gave it in the lake.
+        """
+        table = self.flow().declared(name)
+        if name != "ledger" or all(c.data_type in DECLARED_TYPES for c in table.columns):
+            return table
+        kinds = dict(self.table("lake_ledger").dtypes)
+        return replace(table, columns=tuple(
+            c if c.data_type in DECLARED_TYPES else replace(c, data_type=kinds.get(c.name, ""))
+            for c in table.columns))
+
     def _fingerprint(self, name: str) -> str:
         text = storage.fingerprint(self.spark, f"{self.data_dir}/{name}.parquet")
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def raw_location(self, source: str) -> str:
         """Raw folder of the mapping ``source`` reads, landed if not yet there."""
-        spec = self.spec(source)
+        spec = self.declared(source)
         line_table, levels = LINE_TABLES[source]
         folder = (f"{shared_root(self.spark)}/rawlake-landed/"
                   f"{self._fingerprint(line_table)}/{spec.raw_key}")
@@ -86,12 +101,12 @@ class ErpData:
     def seed_ledger_lake(self, run: str) -> str:
         """A fresh copy of ``lake_ledger`` as a partitioned lake in ``run``."""
         location = f"{run}/lake/ledger"
-        spec = self.spec("ledger")
+        spec = self.declared("ledger")
         overwrite_lake(self.table("lake_ledger"), location, spec)
         return location
 
     def lake(self, location: str, name: str) -> DataFrame:
-        return read_lake(self.spark, location, self.spec(name))
+        return read_lake(self.spark, location, self.declared(name))
 
 
 def result_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -49,7 +49,7 @@ def cast_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_varchar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger texts cut to their declared lengths."""
-    spec = ErpData(spark, data_dir).spec("ledger")
+    spec = ErpData(spark, data_dir).declared("ledger")
     return _ledger(spark, data_dir,
                    *[cv.cast_varchar(spec.column(n).raw_name, spec.column(n).text_length).alias(n)
                      for n in ("company", "partner", "item_text")])
@@ -86,7 +86,7 @@ def cast_float(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement tags as arrays of strings cut to the declared element length."""
-    spec = ErpData(spark, data_dir).spec("movements")
+    spec = ErpData(spark, data_dir).declared("movements")
     tags = spec.column("tags")
     return _movements(spark, data_dir,
                       cv.cast_array(cv.parse_array(F.col("tags")), tags.text_length).alias("tags"))

@@ -54,10 +54,11 @@ def append_ledger_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dry_run_ledger_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a 2024/12 ledger load would write; nothing is written."""
+    """The rows a 2024/12 load into the existing ledger lake would write; the lake stays as it is."""
     erp = ErpData(spark, data_dir)
-    result = load_table(spark, erp.spec("ledger"), erp.raw_location("ledger"),
-                        "unused-in-dry-run", LEDGER_MONTH, dry_run=True)
+    lake = erp.seed_ledger_lake(erp.run_folder("ledger-dry-run"))
+    result = load_table(spark, erp.spec("ledger"), erp.raw_location("ledger"), lake,
+                        LEDGER_MONTH, dry_run=True)
     return result.rows
 
 

@@ -66,7 +66,7 @@ def scan_ledger_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_movements_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw movement JSON lines as lower-case string columns, keys in any case."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("movements")
+    spec = erp.declared("movements")
     lines = _landed_lines(erp, "movements", ("partition_0", "partition_1"), False)
     fields = raw_fields(lines.withColumnRenamed("line_no", "row_num"), _positional(spec))
     return fields.select("partition_0", "partition_1", "file_name",
@@ -97,7 +97,7 @@ def scan_hive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_positional_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bare year/month folders of raw movements named by the mapping, with line counts."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("movements")
+    spec = erp.declared("movements")
     lines = scan_lines(spark, erp.raw_location("movements"), spec.partitions, spec.is_hive)
     return lines.groupBy(*spec.partitions).agg(F.count(F.lit(1)).alias("n_lines"))
 
@@ -120,7 +120,7 @@ def filter_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_where_header_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reversals mapping's free SQL filter over cleaned raw strings and row numbers."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("ledger_reversals")
+    spec = erp.declared("ledger_reversals")
     raw = scan_raw(spark, spec, erp.raw_location("ledger"), (), row_numbers=True)
     kept = filter_where(clean_raw(raw, spec), spec.where_condition)
     return kept.select("year", "month", "file_name", F.col("row_num").alias("line_no"),
@@ -130,7 +130,7 @@ def filter_where_header_skip(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger fields with every configured quote string deleted."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("ledger")
+    spec = erp.declared("ledger")
     lines = _landed_lines(erp, "ledger", ("year", "month"), True)
     fields = lines.select("year", "month", "file_name", "line_no",
                           *delimited_fields(F.col("line"), 11, spec.field_delimiter))
@@ -152,7 +152,7 @@ def _movement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_data_lines(erp: ErpData, table: str = "ledger") -> DataFrame:
     """Cleaned raw fields of ledger data lines (line 2 onward), with line_no."""
-    spec = erp.spec(table)
+    spec = erp.declared(table)
     raw = scan_raw(erp.spark, spec, erp.raw_location("ledger"), (), row_numbers=True)
     cleaned = clean_raw(raw, spec).where(F.col("row_num") > 1)
     return cleaned.withColumnRenamed("row_num", "line_no")
@@ -161,7 +161,7 @@ def ledger_data_lines(erp: ErpData, table: str = "ledger") -> DataFrame:
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw positional ledger columns renamed to the mapping's target names, unconverted."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("ledger")
+    spec = erp.declared("ledger")
     rows = ledger_data_lines(erp)
     return rows.select("file_name", "line_no",
                        *[source_of(c, spec).alias(c.name) for c in spec.columns],
@@ -170,7 +170,7 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_data_lines(erp: ErpData) -> DataFrame:
     """Cleaned raw partner fields of data lines (line 2 onward), with line_no."""
-    spec = erp.spec("partners")
+    spec = erp.declared("partners")
     raw = scan_raw(erp.spark, spec, erp.raw_location("partners"), (), row_numbers=True)
     cleaned = clean_raw(raw, spec).where(F.col("row_num") > 1)
     return cleaned.withColumnRenamed("row_num", "line_no")
@@ -181,7 +181,7 @@ def project_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     from rawlake.functions.convert import convert
 
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("partners")
+    spec = erp.declared("partners")
     rows = partner_data_lines(erp)
     cols = [convert(spec.column(n), spec, source_of(spec.column(n), spec)).alias(n)
             for n in ("name", "country")]
@@ -191,7 +191,7 @@ def project_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement rows with year and month appended from their folders at fixed widths."""
     erp = ErpData(spark, data_dir)
-    spec = erp.spec("movements")
+    spec = erp.declared("movements")
     lines = _landed_lines(erp, "movements", ("partition_0", "partition_1"), False)
     rows = lines.where(non_blank(F.col("line")))
     return rows.select("partition_0", "partition_1", "file_name", "line_no",

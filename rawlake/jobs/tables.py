@@ -31,7 +31,7 @@ class ErpCatalogRun:
         return f"{self.run}/lake/{table.name}"
 
     def seed_ledger_files(self) -> None:
-        overwrite_lake(self.erp.table("lake_ledger"), self.ledger_lake, self.erp.spec("ledger"))
+        overwrite_lake(self.erp.table("lake_ledger"), self.ledger_lake, self.erp.declared("ledger"))
 
 
 REPORT_SCHEMA = "table_name string, zone string, n_columns int, n_partitions bigint"
@@ -72,7 +72,7 @@ def create_lake_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions that arrived after the lake table was declared, made visible."""
     run = ErpCatalogRun(spark, data_dir, "repair")
-    spec = run.erp.spec("ledger")
+    spec = run.erp.declared("ledger")
     name = run.cat.lake("ledger")
     catalog.create_lake_table(spark, name, spec, run.ledger_lake)
     run.seed_ledger_files()
@@ -112,7 +112,7 @@ def drop_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_raw_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register raw movements partition 2024/12 (a bare folder) and read it back."""
     run = ErpCatalogRun(spark, data_dir, "register")
-    spec = run.erp.spec("movements")
+    spec = run.erp.declared("movements")
     name = run.cat.raw("movements")
     location = run.raw_location(spec)
     catalog.create_raw_table(spark, name, spec, location)

@@ -47,7 +47,7 @@ def mapping_violations(flow_tables: DataFrame, flow_columns: DataFrame) -> DataF
         "flow", "target_table",
         F.filter(F.transform(F.split(F.coalesce("partitions", F.lit("")), ","),
                              lambda p: F.lower(F.trim(p))),
-                 lambda p: p != "").alias("_partitions"))
+                 lambda p: p != "").alias("_partitions")).dropDuplicates(["flow", "target_table"])
     cols = (flow_columns.where(~_blank(F.col("source_name")))
             .join(parts, ["flow", "target_table"], "inner"))
     name = F.lower(F.trim(F.coalesce("new_name", F.lit(""))))

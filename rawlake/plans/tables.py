@@ -50,7 +50,8 @@ def create_raw_table(spark: SparkSession, name: str, table: TableSpec, location:
     spark.sql(f"CREATE TABLE {_ident(lines)} ({columns}) USING text "
               f"{_partition_clause(table)} LOCATION {_quote(location)}")
     if table.is_json:
-        parsed = "from_json(value, 'map<string,string>')"
+        parsed = ("from_json(concat('{\"line\":', value, '}'), 'struct<line:map<string,string>>', "
+                  "map('allowSingleQuotes', 'false')).line")
         fields = [f"get(map_values(map_filter({parsed}, (k, v) -> lower(k) = {_quote(c)})), 0)"
                   for c in table.raw_columns]
         where = " WHERE trim(value) <> ''"

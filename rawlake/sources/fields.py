@@ -40,7 +40,9 @@ def split_delimited(df: DataFrame, count: int, delimiter: str, line: str = "line
 
 def json_fields(line: Column, keys) -> list[Column]:
     """One string column per key (lower-case names), matched in any case."""
-    parsed = F.from_json(line, "map<string,string>")
+    # Inside another object, anything behind the line's own object is an error.
+    parsed = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")),
+                         "struct<line:map<string,string>>", {"allowSingleQuotes": "false"})["line"]
     out = []
     for key in keys:
         wanted = key.lower()

@@ -9,8 +9,9 @@ The lines are shuffled once so that all lines of a file meet in one task,
 sorted by line number there, and streamed to the file batch by batch; no file
 is ever held whole in memory. Each file is written under a temporary name and
 renamed when complete, so a retried or speculative task replaces a file
-atomically instead of leaving a partial one. Copies of a line (same file and
-line number) are written once.
+atomically instead of leaving a partial one. Copies of a line (same file, line
+number and text) are written once; two texts with one line number, or a file
+name that an earlier delivery has used for other content, fail the job.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ LANDING_SCHEMA = "folder string, file_name string, n_lines bigint, n_bytes bigin
 
 # Input bytes per landing task when the task count is derived from the input.
 BYTES_PER_TASK = 64 * 1024 * 1024
-MAX_TASKS = 200_000
+COMPARED_BYTES = 1 << 20
 
 
 def _filesystem(location: str):
@@ -45,6 +46,18 @@ def _filesystem(location: str):
     return pafs.LocalFileSystem(), location
 
 
+def _same_content(fs, one: str, other: str, codec: str | None) -> bool:
+    """Whether two files hold the same text, whatever their compression headers say."""
+    with fs.open_input_stream(one, compression=codec) as a, \
+            fs.open_input_stream(other, compression=codec) as b:
+        while True:
+            part = a.read(COMPARED_BYTES)
+            if part != b.read(COMPARED_BYTES):
+                return False
+            if not part:
+                return True
+
+
 def _writer(location: str, partitions: list[str], hive: bool):
     def folder_of(values) -> str:
         parts = [f"{k}={v}" if hive else str(v) for k, v in zip(partitions, values)]
@@ -55,14 +68,21 @@ def _writer(location: str, partitions: list[str], hive: bool):
 
         fs, root = _filesystem(location)
         state = {"key": None, "stream": None, "tmp": None, "final": None,
-                 "lines": 0, "bytes": 0, "last_no": None}
+                 "lines": 0, "bytes": 0, "last": None, "codec": None}
         done = []
 
         def close():
             if state["stream"] is None:
                 return
             state["stream"].close()
-            fs.move(state["tmp"], state["final"])
+            if fs.get_file_info(state["final"]).is_file:
+                # A retried task finds its own output; another delivery must not replace it.
+                same = _same_content(fs, state["tmp"], state["final"], state["codec"])
+                fs.delete_file(state["tmp"])
+                if not same:
+                    raise FileExistsError(f"{state['final']} was landed before with other lines")
+            else:
+                fs.move(state["tmp"], state["final"])
             key = state["key"]
             done.append((folder_of(key[:-1]), key[-1], state["lines"], state["bytes"]))
             state.update(stream=None, key=None)
@@ -81,14 +101,16 @@ def _writer(location: str, partitions: list[str], hive: bool):
                     codec = "gzip" if name.endswith(".gz") else None
                     state.update(key=key, tmp=tmp, final=posixpath.join(folder, name),
                                  stream=fs.open_output_stream(tmp, compression=codec),
-                                 lines=0, bytes=0, last_no=None)
-                if line_no == state["last_no"]:
+                                 lines=0, bytes=0, last=None, codec=codec)
+                if (line_no, line) == state["last"]:
                     continue
+                if state["last"] and line_no == state["last"][0]:
+                    raise ValueError(f"{state['final']} has two texts for line {line_no}")
                 data = (line if line is not None else "").encode("utf-8") + b"\n"
                 state["stream"].write(data)
                 state["lines"] += 1
                 state["bytes"] += len(data)
-                state["last_no"] = line_no
+                state["last"] = (line_no, line)
         close()
         if done:
             yield pd.DataFrame(done, columns=["folder", "file_name", "n_lines", "n_bytes"])
@@ -114,9 +136,9 @@ def land_lines(lines: DataFrame, location: str, partitions=(), hive: bool = True
         default = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # An unknown size is reported as the largest long; keep the default then.
         by_size = -(-size // BYTES_PER_TASK) if size < (1 << 62) else default
-        num_partitions = int(min(max(default, by_size), MAX_TASKS))
+        num_partitions = int(max(default, by_size))
     shuffled = lines.repartition(num_partitions, *keys)
-    ordered = shuffled.sortWithinPartitions(*keys, "line_no")
+    ordered = shuffled.sortWithinPartitions(*keys, "line_no", "line")
     return ordered.select(*keys, "line_no", "line").mapInPandas(
         _writer(location, partitions, hive), LANDING_SCHEMA)
 

@@ -278,9 +278,13 @@ class FlowSpec:
         return table
 
     def table(self, name: str) -> TableSpec:
+        return self._checked(self.declared(name))
+
+    def declared(self, name: str) -> TableSpec:
+        """A table as the mapping has it, valid or not: enough to find and read its raw files."""
         for t in self.tables:
             if t.name == name.lower():
-                return self._checked(t)
+                return t
         raise MappingError(f"unknown table {name!r} in flow {self.name!r}")
 
     def active_tables(self) -> tuple[TableSpec, ...]:

@@ -53,6 +53,13 @@ VECTORS = [
     (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "20211231 23.59.58",
      dt.datetime(2021, 12, 31, 23, 59, 58)),
     (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "20210230 00.00.00", None),
+    (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "20240105 9.5.3", None),
+    (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "+120240105 09.05.03", None),
+    (lambda c: cv.parse_date(c, "YYYYMMdd"), "+120240105", None),
+    (lambda c: cv.parse_date(c, "YYYYMMdd"), "-20240105", None),
+    (cv.parse_array, '["a"] x', None),
+    (cv.parse_array, "['a']", None),
+    (cv.parse_array, '["a", null]', ["a", None]),
     (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "2024-01-05T10:00:00", None),
     (lambda c: cv.parse_timestamp(c, "YYYY-MM-dd'T'HH:mm:ssZZ"), "2021-06-01T00:30:00+02:00",
      dt.datetime(2021, 5, 31, 22, 30, 0)),

@@ -7,11 +7,11 @@ def test_week_year_becomes_year():
 
 def test_free_standing_fields_take_one_or_two_digits():
     assert spark_pattern("dd/MM/YYYY") == "d/M/yyyy"
-    assert spark_pattern("YYYYMMdd HH.mm.ss") == "yyyyMMdd H.m.s"
+    assert spark_pattern("YYYYMMdd HH.mm.ss") == "yyyyMMdd HH.mm.ss"
 
 
 def test_offsets_and_quotes():
-    assert spark_pattern("YYYY-MM-dd'T'HH:mm:ssZZ") == "yyyy-M-d'T'H:m:ssXXX"
+    assert spark_pattern("YYYY-MM-dd'T'HH:mm:ssZZ") == "yyyy-M-d'T'HH:mm:ssXXX"
     assert spark_pattern("HHmmZ") == "HHmmXX"
 
 

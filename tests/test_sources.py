@@ -3,6 +3,7 @@
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rawlake.sources.fields import delimited_fields, json_fields
@@ -122,3 +123,29 @@ def test_changed_splits_fail_instead_of_misnumbering(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_lines_with_one_number_are_copies_or_an_error(spark, scratch):
+    schema = "file_name string, line_no bigint, line string"
+    copies = spark.createDataFrame([("a.csv", 1, "x"), ("a.csv", 1, "x"), ("a.csv", 2, "x")], schema)
+    assert land_raw(copies, f"{scratch}/copies")["lines"] == 2
+    with pytest.raises(Exception, match="two texts for line 3"):
+        land_raw(spark.createDataFrame([("a.csv", 3, "t1"), ("a.csv", 3, "t2")], schema), f"{scratch}/two")
+
+
+def test_a_used_file_name_is_not_replaced(spark, scratch):
+    schema = "file_name string, line_no bigint, line string"
+    first = spark.createDataFrame([("a.csv.gz", 1, "first"), ("b.csv", 1, "b")], schema)
+    land_raw(first, scratch)
+    assert land_raw(first, scratch)["files"] == 2  # a repeated landing finds its own files
+    with pytest.raises(Exception, match="landed before with other lines"):
+        land_raw(spark.createDataFrame([("a.csv.gz", 1, "second")], schema), scratch)
+    assert [row.value for row in spark.read.text(f"{scratch}/a.csv.gz").collect()] == ["first"]
+
+
+def test_a_line_must_be_one_json_object(spark):
+    lines = ['{"ID": 1, "tags": ["a"]}', "{'id': 1}", '{"id":1} junk', '{"id":1}{"id":2}', "[1]", "", '  {"id":"x"} ']
+    frame = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    got = frame.select("n", *json_fields(F.col("line"), ["id", "tags"])).orderBy("n").collect()
+    assert [row.id for row in got] == ["1", None, None, None, None, None, "x"]
+    assert got[0].tags == '["a"]'
