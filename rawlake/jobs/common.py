@@ -85,8 +85,10 @@ class ErpData:
 
     def raw_location(self, source: str) -> str:
         """Raw folder of the mapping ``source`` reads, landed if not yet there."""
-        spec = self.declared(source)
-        line_table, levels = LINE_TABLES[source]
+        return self.landed(*LINE_TABLES[source], self.declared(source))
+
+    def landed(self, line_table: str, levels, spec: TableSpec) -> str:
+        """Folder with a line table's files, laid out as ``spec`` reads them."""
         folder = (f"{shared_root(self.spark)}/rawlake-landed/"
                   f"{self._fingerprint(line_table)}/{spec.raw_key}")
         marker = f"{folder}/{LANDED_MARKER}"

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawlake.jobs.common import ErpData
+from rawlake.jobs.common import FLOW, ErpData
 from rawlake.plans.load import load_table
-from rawlake.plans.sinks import read_lake
+from rawlake.plans.sinks import overwrite_lake, read_lake
+from rawlake.spec import load_flow
 
 LEDGER_MONTH = {"year": "2024", "month": "12"}
 
@@ -25,6 +26,20 @@ def load_ledger_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return erp.lake(lake, "ledger")
 
 
+def load_ledger_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace one day of a ledger lake that has the default partitions: year, month and day."""
+    erp = ErpData(spark, data_dir)
+    tables = erp.table("flow_tables").withColumn(
+        "partitions", F.when(F.col("target_table") != "ledger", F.col("partitions")))
+    spec = load_flow(tables, erp.table("flow_columns"), FLOW,
+                     default_partitions="year,month,day").table("ledger")
+    raw = erp.landed("ledger_day_lines", spec.partitions, spec)
+    lake = f"{erp.run_folder('ledger-day')}/lake/ledger"
+    overwrite_lake(erp.table("lake_ledger_day"), lake, spec)
+    load_table(spark, spec, raw, lake, {"year": 2024, "month": 3, "day": 5})
+    return read_lake(spark, lake, spec)
+
+
 def reload_ledger_year(spark: SparkSession, data_dir: str, year: str = "2023") -> DataFrame:
     """Replace every lake partition under one year, months without data included."""
     erp = ErpData(spark, data_dir)
@@ -201,6 +216,15 @@ UNION ALL
 SELECT {LAKE_COLUMNS} FROM ({CONVERTED_LEDGER_SQL}) WHERE year = '2024' AND month = '12'
 """
 
+# Expected-result SQL: the daily ledger lake after reloading 2024/03/05.
+_CONVERTED_DAYS_SQL = (CONVERTED_LEDGER_SQL.replace("ledger_lines", "ledger_day_lines")
+                       .replace("year, month, file_name", "year, month, day, file_name"))
+LEDGER_DAY_RELOAD_SQL = f"""
+SELECT {LAKE_COLUMNS}, day FROM lake_ledger_day WHERE NOT (year = '2024' AND month = '03' AND day = '05')
+UNION ALL
+SELECT {LAKE_COLUMNS}, day FROM ({_CONVERTED_DAYS_SQL}) WHERE year = '2024' AND month = '03' AND day = '05'
+"""
+
 # Expected-result SQL: the ledger lake after reloading the year 2023.
 LEDGER_YEAR_RELOAD_SQL = f"""
 SELECT {LAKE_COLUMNS} FROM lake_ledger WHERE year <> '2023'

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlake.jobs.common import ErpData
+from rawlake.plans.load import convert_lines
+from rawlake.plans.sinks import read_lake
 from rawlake.sources import storage
 from rawlake.sources.landing import land_raw
-from rawlake.streaming.ingest import read_streamed_lake, running_null_counts, start_ingest
+from rawlake.streaming.ingest import BATCH, running_null_counts, start_ingest, stream_lines, write_batch
 
 # Micro-batches a stream job splits the files present into, to show files
 # arriving a few at a time whatever the data size.
@@ -40,7 +42,7 @@ def stream_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_ingest(spark, spec, raw, lake, f"{run}/checkpoints/ledger",
                          max_files_per_trigger=_files_per_batch(spark, raw))
     query.awaitTermination()
-    return read_streamed_lake(spark, lake, spec)
+    return read_lake(spark, lake, spec)
 
 
 def stream_movement_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def stream_movement_events(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_ingest(spark, spec, raw, lake, f"{run}/checkpoints/movements",
                          max_files_per_trigger=_files_per_batch(spark, raw))
     query.awaitTermination()
-    return read_streamed_lake(spark, lake, spec)
+    return read_lake(spark, lake, spec)
 
 
 def stream_partition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,35 @@ def stream_movement_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         *spec.partitions, "column_name", "null_count")
 
 
+def stream_shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's number of events and latest status, current after every batch of files.
+
+    A batch leaves one row per shipment and event, under its own number, so a
+    re-run batch replaces its rows. Reading the table folds all batches into
+    the latest state, in which late and re-delivered events change nothing
+    that they shouldn't.
+    """
+    erp = ErpData(spark, data_dir)
+    spec = erp.spec("movements")
+    run = erp.run_folder("stream-shipments")
+    raw, events = erp.raw_location("movements"), f"{run}/events"
+    latest = F.max(F.struct("at", "event_id", "status"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = convert_lines(batch, spec).where("shipment IS NOT NULL AND event_id IS NOT NULL")
+        write_batch(rows.groupBy("shipment", "event_id").agg(latest.alias("latest")), events, [], batch_id)
+
+    query = (stream_lines(spark, spec, raw, _files_per_batch(spark, raw)).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{run}/checkpoints/events").trigger(availableNow=True).start())
+    query.awaitTermination()
+    kept = spark.read.schema(
+        "shipment string, event_id bigint, latest struct<at: timestamp_ntz, event_id: bigint, status: string>, "
+        f"{BATCH} bigint").parquet(events)
+    return (kept.groupBy("shipment", "event_id").agg(F.max("latest").alias("latest"))
+            .groupBy("shipment").agg(F.count(F.lit(1)).alias("n_events"), F.max("latest").alias("latest"))
+            .select("shipment", "n_events", F.col("latest.at").alias("last_at"), "latest.status"))
+
+
 def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ledger stream after its first batches, land more files, restart.
 
@@ -115,7 +146,7 @@ def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_ingest(spark, spec, incoming, lake, checkpoint,
                          max_files_per_trigger=_files_per_batch(spark, incoming))
     query.awaitTermination()
-    return read_streamed_lake(spark, lake, spec)
+    return read_lake(spark, lake, spec)
 
 
 def _streams_sql():
@@ -136,3 +167,13 @@ def _streams_sql():
 # every file has been processed.
 (STREAMED_LEDGER_SQL, STREAMED_MOVEMENTS_SQL, STREAMED_NULL_COUNTS_SQL,
  STREAMED_MOVEMENT_NULL_COUNTS_SQL) = _streams_sql()
+
+# Expected-result SQL: events and latest status of each shipment.
+SHIPMENT_STATUS_SQL = f"""
+SELECT shipment, n_events, last_at, status FROM (
+  SELECT shipment, count(DISTINCT event_id) OVER (PARTITION BY shipment) AS n_events, "at" AS last_at, status,
+         row_number() OVER (PARTITION BY shipment ORDER BY "at" DESC NULLS LAST, event_id DESC,
+                            status DESC NULLS LAST) AS place
+  FROM ({STREAMED_MOVEMENTS_SQL}) WHERE shipment IS NOT NULL AND event_id IS NOT NULL)
+WHERE place = 1
+"""

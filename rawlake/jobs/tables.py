@@ -128,6 +128,19 @@ def register_raw_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_name", "line_no", *spec.partitions)
 
 
+def load_movements_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every movements month through its declared tables and read the lake by name."""
+    run = ErpCatalogRun(spark, data_dir, "by-name")
+    spec = run.erp.spec("movements")
+    raw, lake, location = run.cat.raw(spec.name), run.cat.lake(spec.name), run.raw_location(spec)
+    catalog.create_raw_table(spark, raw, spec, location)
+    catalog.create_lake_table(spark, lake, spec, run.lake_location(spec))
+    for levels in catalog.positional_folders(spark, location, len(spec.partitions)):
+        catalog.load_declared_partition(spark, raw, lake, spec, location,
+                                        dict(zip(spec.partitions, levels)))
+    return spark.table(lake)
+
+
 def schema_change_reprovision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a nullable column to the ledger mapping and re-declare its tables.
 

@@ -59,6 +59,15 @@ def scan_raw(spark: SparkSession, table: TableSpec, raw_location: str, prefix=()
     return raw_fields(lines, table)
 
 
+def convert_lines(lines: DataFrame, table: TableSpec, options: LoadOptions | None = None) -> DataFrame:
+    """Lines with their file metadata to lake rows, numbered first if the filter or a formula asks."""
+    options = options or LoadOptions()
+    where = table.where_condition or options.where_condition
+    if table.needs_row_number(where):
+        lines = with_row_numbers(lines)
+    return project_lake(filter_where(clean_raw(raw_fields(lines, table), table), where), table, options)
+
+
 def lake_rows(spark: SparkSession, table: TableSpec, raw_location: str, partition=None,
               options: LoadOptions | None = None, keep=(), with_sources: bool = False,
               row_numbers: bool | None = None) -> DataFrame:
@@ -145,7 +154,6 @@ def load_partitions(spark: SparkSession, table: TableSpec, raw_location: str, la
     whose lines are all filtered out keeps its old rows, so empty partitions
     must be cleared with ``load_table``.
     """
-    options = options or LoadOptions()
     parts = list(table.partitions)
     wanted = []
     for values in partitions:
@@ -155,14 +163,10 @@ def load_partitions(spark: SparkSession, table: TableSpec, raw_location: str, la
         wanted.append("/".join(v for _, v in prefix))
     if not wanted:
         return LoadResult(table.name, 0)
-    where = table.where_condition or options.where_condition
     lines = scan_lines(spark, raw_location, parts, table.is_hive)
     # A predicate on partition columns only: the scan lists and reads just these folders.
     lines = lines.where(F.concat_ws("/", *[F.col(p) for p in parts]).isin(wanted))
-    if table.needs_row_number(where):
-        lines = with_row_numbers(lines)
-    cleaned = filter_where(clean_raw(raw_fields(lines, table), table), where)
-    rows = project_lake(cleaned, table, options)
+    rows = convert_lines(lines, table, options)
     observation = Observation(f"reload_{table.name}")
     counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     (counted.select(*[F.col(f.name) for f in table.lake_schema().fields])

@@ -14,13 +14,16 @@ logical partition names to bare folder levels.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rawlake.functions.convert import LoadOptions
 from rawlake.sources import storage
 from rawlake.sources.fields import NULL_FIELD
-from rawlake.spec import MappingError, TableSpec, partition_width
+from rawlake.spec import MappingError, TableSpec, partition_prefix, partition_width
 
 LINES_SUFFIX = "_lines"
 
@@ -128,7 +131,13 @@ def add_partition(spark: SparkSession, name: str, table: TableSpec, location: st
               f"LOCATION {_quote(folder)}")
 
 
-def _positional_folders(spark: SparkSession, location: str, depth: int) -> list[list[str]]:
+def set_partition_location(spark: SparkSession, name: str, values, folder: str) -> None:
+    """Let a registered partition read another folder from now on."""
+    parts = ", ".join(f"`{k}` = {_quote(v)}" for k, v in dict(values).items())
+    spark.sql(f"ALTER TABLE {_ident(name)} PARTITION ({parts}) SET LOCATION {_quote(folder)}")
+
+
+def positional_folders(spark: SparkSession, location: str, depth: int) -> list[list[str]]:
     """Bare partition folders (as lists of level values) holding files."""
     return [levels for levels in storage.subfolders(spark, location, depth)
             if storage.has_data_files(spark, "/".join([location.rstrip("/")] + levels))]
@@ -148,11 +157,45 @@ def repair_partitions(spark: SparkSession, name: str, table: TableSpec, location
     if table.is_hive:
         spark.sql(f"MSCK REPAIR TABLE {_ident(target)}")
     else:
-        for levels in _positional_folders(spark, location, len(table.partitions)):
+        for levels in positional_folders(spark, location, len(table.partitions)):
             add_partition(spark, target, table, location, dict(zip(table.partitions, levels)))
     return spark.sql(f"SHOW PARTITIONS {_ident(target)}").count()
 
 
+def raw_table_lines(spark: SparkSession, name: str, table: TableSpec, prefix=()) -> DataFrame:
+    """Physical lines of the registered partitions behind a raw table, with their file metadata."""
+    df = spark.table(name + LINES_SUFFIX)
+    for k, v in prefix:
+        df = df.where(F.col(k) == v)
+    return df.select(F.col("_metadata.file_path").alias("file_path"),
+                     F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+                     F.col("value").alias("line"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     *[F.col(p) for p in table.partitions])
+
+
+def load_declared_partition(spark: SparkSession, raw_name: str, lake_name: str, table: TableSpec,
+                            raw_location: str, partition, options: LoadOptions | None = None) -> None:
+    """Register one raw partition and load it into the declared lake table.
+
+    The lake partition is replaced and is visible under the table's name at
+    once, with no repair. A partition with a missing level raises "Missing
+    partition" before anything is registered or written.
+    """
+    from rawlake.plans.load import convert_lines
+
+    add_partition(spark, raw_name + LINES_SUFFIX, table, raw_location, partition)
+    prefix = partition_prefix(table.partitions, partition)
+    rows = convert_lines(raw_table_lines(spark, raw_name, table, prefix), table, options)
+    values = ", ".join(f"`{k}` = {_quote(v)}" for k, v in prefix)
+    view = f"loaded_{uuid.uuid4().hex}"
+    rows.drop(*table.partitions).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {_ident(lake_name)} PARTITION ({values}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def read_raw_table(spark: SparkSession, name: str, table: TableSpec, prefix=()) -> DataFrame:
     """Rows of a raw table with ``file_name`` and ``line_no`` (position in file).
 
@@ -162,14 +205,5 @@ def read_raw_table(spark: SparkSession, name: str, table: TableSpec, prefix=())
     from rawlake.plans.load import raw_fields
     from rawlake.sources.text import with_row_numbers
 
-    df = spark.table(name + LINES_SUFFIX)
-    for k, v in prefix:
-        df = df.where(F.col(k) == v)
-    lines = df.select(F.col("_metadata.file_path").alias("file_path"),
-                      F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-                      F.col("value").alias("line"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      *[F.col(p) for p in table.partitions])
-    numbered = with_row_numbers(lines).withColumnRenamed("row_num", "line_no")
-    fields = raw_fields(numbered.withColumnRenamed("line_no", "row_num"), table)
-    return fields.withColumnRenamed("row_num", "line_no")
+    numbered = with_row_numbers(raw_table_lines(spark, name, table, prefix))
+    return raw_fields(numbered, table).withColumnRenamed("row_num", "line_no")

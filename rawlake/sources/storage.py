@@ -16,11 +16,6 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one visible file at any depth."""
     fs, jpath = _fs_path(spark, path)
@@ -76,6 +71,20 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move every visible file below ``source`` to the same place below ``target``.
+
+    Repeating an interrupted move carries on with the files still left.
+    """
+    root = qualify(spark, source).rstrip("/")
+    for path, _ in file_listing(spark, source):
+        fs, moved = _fs_path(spark, path)
+        _, place = _fs_path(spark, target.rstrip("/") + path[len(root):])
+        fs.mkdirs(place.getParent())
+        if not fs.rename(moved, place):
+            raise OSError(f"could not move {path} to {place.toString()}")
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme included), as tasks report it."""
     fs, jpath = _fs_path(spark, path)

@@ -351,14 +351,19 @@ def table_from_rows(table_row: dict, column_rows: list[dict]) -> TableSpec:
 
 
 def load_flow(flow_tables: DataFrame, flow_columns: DataFrame, flow: str,
-              validate: bool = True) -> FlowSpec:
+              validate: bool = True, default_partitions: str = "") -> FlowSpec:
     """Read one flow's mapping from its two configuration tables.
 
+    A table whose partitions option is NULL takes ``default_partitions``; an
+    empty option means none.
+
     With ``validate``, the rule violations of the flow's active tables are
     found in one Spark job over the two configuration tables; a table that
     breaks a rule then raises ``MappingError`` when it is asked for, before
     any of its data is touched.
     """
+    flow_tables = flow_tables.withColumn(
+        "partitions", F.coalesce("partitions", F.lit(default_partitions)))
     violations = ()
     if validate:
         from rawlake.operators.validate import mapping_violations

@@ -6,10 +6,11 @@ micro-batch is converted exactly as a batch load converts a partition, line
 numbers included, inside ``foreachBatch``.
 
 Exactly once: the stream's checkpoint records which files belong to which
-batch, and a batch's rows are written to the lake under a ``batch=<id>``
-level below ``year=/month=`` with a dynamic partition overwrite. A batch that
-is re-run after a stop or a failure therefore replaces its own earlier
-output instead of adding to it.
+batch. A batch's rows are first staged beside the checkpoint. Once the stage
+is complete and marked, its files move into the lake's own ``year=/month=``
+folders. A batch re-run after a stop rewrites an incomplete stage, or moves
+the files that a complete one still holds. Streams and loads therefore share
+one lake: a later load replaces streamed months like any other.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rawlake.functions.convert import LoadOptions
 from rawlake.operators.checks import check_not_null
-from rawlake.operators.shape import clean_raw, filter_where, project_lake
-from rawlake.plans.load import raw_fields
+from rawlake.plans.load import convert_lines
+from rawlake.plans.sinks import overwrite_lake, read_lake
 from rawlake.sources import storage
-from rawlake.sources.text import with_row_numbers
 from rawlake.spec import TableSpec
 
 BATCH = "batch"
+STAGED_MARKER = "_STAGED"
 
 
 def stream_lines(spark: SparkSession, table: TableSpec, raw_location: str,
@@ -53,17 +54,7 @@ def stream_lines(spark: SparkSession, table: TableSpec, raw_location: str,
     return df.select(*meta, *parts)
 
 
-def convert_batch(lines: DataFrame, table: TableSpec, options: LoadOptions | None = None) -> DataFrame:
-    """One micro-batch of raw lines to lake rows, as a batch load converts them."""
-    options = options or LoadOptions()
-    where = table.where_condition or options.where_condition
-    if table.needs_row_number(where):
-        lines = with_row_numbers(lines)
-    cleaned = filter_where(clean_raw(raw_fields(lines, table), table), where)
-    return project_lake(cleaned, table, options)
-
-
-def _write_batch(rows: DataFrame, location: str, partitions, batch_id: int) -> None:
+def write_batch(rows: DataFrame, location: str, partitions, batch_id: int) -> None:
     (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions, BATCH).parquet(location))
@@ -81,16 +72,15 @@ def start_ingest(spark: SparkSession, table: TableSpec, raw_location: str, lake_
     checked = [c for c in table.not_null_columns if c not in table.partitions]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = convert_batch(batch, table, options)
-        if null_counts_location is None:
-            _write_batch(rows, lake_location, table.partitions, batch_id)
-            return
-        staged = f"{checkpoint.rstrip('/')}-staged/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
-        converted = rows.sparkSession.read.schema(table.lake_schema()).parquet(staged)
-        _write_batch(converted, lake_location, table.partitions, batch_id)
-        counts = check_not_null(converted, checked, table.partitions)
-        _write_batch(counts, null_counts_location, table.partitions, batch_id)
+        session = batch.sparkSession
+        staged = f"{checkpoint.rstrip('/')}-staged/{BATCH}={batch_id}"
+        if storage.read_marker(session, f"{staged}/{STAGED_MARKER}") is None:
+            overwrite_lake(convert_lines(batch, table, options), staged, table)
+            if null_counts_location is not None:
+                counts = check_not_null(read_lake(session, staged, table), checked, table.partitions)
+                write_batch(counts, null_counts_location, table.partitions, batch_id)
+            storage.write_marker(session, f"{staged}/{STAGED_MARKER}")
+        storage.move_files(session, staged, lake_location)
 
     writer = (stream_lines(spark, table, raw_location, max_files_per_trigger)
               .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
@@ -99,15 +89,6 @@ def start_ingest(spark: SparkSession, table: TableSpec, raw_location: str, lake_
     return writer.start()
 
 
-def read_streamed_lake(spark: SparkSession, location: str, table: TableSpec) -> DataFrame:
-    """Every row the stream committed to the lake, with the lake's columns."""
-    schema = T.StructType(table.lake_schema().fields + [T.StructField(BATCH, T.LongType())])
-    if not storage.has_data_files(spark, location):
-        return spark.createDataFrame([], table.lake_schema())
-    df = spark.read.schema(schema).option("basePath", location.rstrip("/")).parquet(location)
-    return df.drop(BATCH)
-
-
 def running_null_counts(spark: SparkSession, location: str, table: TableSpec) -> DataFrame:
     """Current NULL counts per partition and column: the sum over committed batches."""
     parts = list(table.partitions)

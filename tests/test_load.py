@@ -188,3 +188,24 @@ def test_quarantine_splits_failing_lines(spark, scratch):
     assert got == [(4, "2||oops|00000000", ("amount", "order_date"))]
     kept = read_lake(spark, f"{scratch}/lake", orders_table())
     assert kept.count() == 4
+
+
+def test_load_by_name_is_visible_at_once(spark, scratch):
+    from rawlake.plans import tables
+    from rawlake.plans.provision import Catalog
+
+    location, spec = f"{scratch}/raw", orders_table()
+    land_orders(spark, location)
+    names = Catalog(spark, f"{scratch}/catalog")
+    raw, lake = names.raw("orders"), names.lake("orders")
+    tables.create_raw_table(spark, raw, spec, location)
+    tables.create_lake_table(spark, lake, spec, f"{scratch}/lake")
+    with pytest.raises(MappingError, match="Missing partition: year"):
+        tables.load_declared_partition(spark, raw, lake, spec, location, {"month": 1})
+    assert spark.table(lake).count() == 0
+    assert spark.sql(f"SHOW PARTITIONS {raw}_lines").count() == 0
+    for _ in range(2):
+        tables.load_declared_partition(spark, raw, lake, spec, location, {"year": 2021, "month": 1})
+        assert spark.table(lake).count() == 5
+    tables.load_declared_partition(spark, raw, lake, spec, location, {"year": 2022, "month": 1})
+    assert spark.table(lake).count() == 6

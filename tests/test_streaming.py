@@ -2,9 +2,11 @@
 
 import time
 
+from rawlake.plans.load import load_table
+from rawlake.plans.sinks import read_lake
 from rawlake.sources.landing import land_raw
 from rawlake.spec import table_from_rows
-from rawlake.streaming.ingest import read_streamed_lake, running_null_counts, start_ingest
+from rawlake.streaming.ingest import running_null_counts, start_ingest
 
 
 def _spec():
@@ -32,8 +34,24 @@ def test_restart_keeps_every_line_once(spark, scratch):
     land_raw(_files(spark, ["e", "f"]), incoming, ("year",))
     start_ingest(spark, spec, incoming, lake, ckpt, max_files_per_trigger=2,
                  null_counts_location=counts).awaitTermination()
-    rows = read_streamed_lake(spark, lake, spec).collect()
+    rows = read_lake(spark, lake, spec).collect()
     assert len(rows) == 6 * 9
     assert sorted(r.a for r in rows if r.a is not None) == sorted([i for i in range(2, 11) if i % 5] * 6)
     nulls = running_null_counts(spark, counts, spec).collect()
     assert [(r.year, r.column_name, r.null_count) for r in nulls] == [("2021", "a", 6 * 2)]
+
+
+def test_streams_and_loads_share_a_lake(spark, scratch):
+    spec = _spec()
+    incoming, lake, ckpt = f"{scratch}/in", f"{scratch}/lake", f"{scratch}/ckpt"
+    land_raw(_files(spark, ["a", "b"]), f"{scratch}/old", ("year",))
+    load_table(spark, spec, f"{scratch}/old", lake, {"year": "2021"})
+    assert read_lake(spark, lake, spec).count() == 2 * 9
+    land_raw(_files(spark, ["c"]), incoming, ("year",))
+    start_ingest(spark, spec, incoming, lake, ckpt).awaitTermination()
+    assert read_lake(spark, lake, spec).count() == 3 * 9
+    land_raw(_files(spark, ["d"]), incoming, ("year",))
+    start_ingest(spark, spec, incoming, lake, ckpt).awaitTermination()
+    assert read_lake(spark, lake, spec).count() == 4 * 9
+    load_table(spark, spec, incoming, lake, {"year": "2021"})
+    assert read_lake(spark, lake, spec).count() == 2 * 9
