@@ -16,9 +16,11 @@ from rawlake.operators.checks import (REPORT_SCHEMA, ChecksFailed, enforce, part
                                       table_checks)
 from rawlake.plans.load import load_flow, load_table
 from rawlake.plans.sinks import read_lake
+from rawlake.sources import storage
 from rawlake.spec import TableSpec, partition_prefix
 
 FLOW_MONTH = {"year": "2024", "month": "12"}
+STOP_ATTEMPTS = 20
 
 RAW_SOURCE = {"ledger": "ledger", "ledger_reversals": "ledger", "partners": "partners",
               "movements": "movements"}
@@ -59,8 +61,8 @@ def load_flow_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, results)
 
 
-def _interrupted_load(spark: SparkSession, run: FlowRun, table: TableSpec) -> None:
-    """Start loading ``table`` and cancel its Spark jobs while they run."""
+def _interrupted_load(spark: SparkSession, run: FlowRun, table: TableSpec) -> bool:
+    """Load ``table`` and cancel the load once a task is writing; False if it got through all the same."""
     group = f"interrupted-{uuid.uuid4().hex[:8]}"
     errors = []
 
@@ -73,12 +75,15 @@ def _interrupted_load(spark: SparkSession, run: FlowRun, table: TableSpec) -> No
 
     worker = threading.Thread(target=work)
     worker.start()
-    tracker = spark.sparkContext.statusTracker()
-    # Wait until the load's later jobs (past planning and line numbering) run.
-    while worker.is_alive() and len(tracker.getJobIdsForGroup(group)) < 3:
-        time.sleep(0.01)
+    # Tasks write below this folder until the whole write is committed.
+    unfinished = f"{run.lake_location(table)}/_temporary"
+    while worker.is_alive() and not storage.file_listing(spark, unfinished):
+        time.sleep(0.001)
     spark.sparkContext.cancelJobGroup(group)
     worker.join()
+    if errors and "cancel" not in str(errors[0]).lower():
+        raise errors[0]
+    return bool(errors)
 
 
 def resume_flow_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,9 @@ def resume_flow_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FlowRun(erp, "flow-resume")
     load_flow(spark, flow, run.raw_location, run.lake_location, FLOW_MONTH,
               tables=["ledger", "ledger_reversals"])
-    _interrupted_load(spark, run, flow.table("partners"))
+    # A small write may end before the cancellation arrives; then it is done again.
+    if not any(_interrupted_load(spark, run, flow.table("partners")) for _ in range(STOP_ATTEMPTS)):
+        raise RuntimeError("every load of partners ended before it could be stopped")
     load_flow(spark, flow, run.raw_location, run.lake_location, FLOW_MONTH)
     counts = None
     for table in flow.active_tables():

@@ -51,7 +51,7 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_ledger_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger lake under the next mapping version, made from the lake alone."""
     run = ErpCatalogRun(spark, data_dir, "migrate")
-    old = run.erp.spec("ledger")
+    old = run.erp.declared("ledger")
     new = load_flow(run.erp.table("flow_tables"), run.erp.table("flow_columns_next"), FLOW).table("ledger")
     name, location = run.cat.lake("ledger"), run.lake_location(new)
     overwrite_lake(carry_over(run.erp.table("lake_ledger"), old, new), location, new)

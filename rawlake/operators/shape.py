@@ -16,13 +16,6 @@ from rawlake.functions.convert import LoadOptions, convert, parse_array
 from rawlake.spec import ColumnSpec, TableSpec, partition_width
 
 
-def filter_partition(df: DataFrame, prefix) -> DataFrame:
-    """Keep rows whose partition columns equal the requested values."""
-    for name, value in prefix:
-        df = df.where(F.col(name) == F.lit(value))
-    return df
-
-
 def remove_quotes(c: Column, quote: str | None) -> Column:
     """Delete every occurrence of ``quote`` from a string."""
     if not quote:
@@ -58,7 +51,9 @@ def clean_raw(df: DataFrame, table: TableSpec) -> DataFrame:
     """Parse array sources and delete the quote string from every raw column.
 
     Partition columns are cleaned too. Arrays are parsed first and their
-    elements cleaned, so quotes never break the JSON.
+    elements cleaned, so quotes never break the JSON; the text of any but an
+    empty array stays as ``_text_<name>``, to tell a failed parse from an
+    absent value.
     """
     arrays = _array_sources(table)
     quote = table.remove_quotes
@@ -70,7 +65,9 @@ def clean_raw(df: DataFrame, table: TableSpec) -> DataFrame:
         elif name in table.raw_columns or name in table.partitions:
             c = remove_quotes(c, quote)
         cols.append(c.alias(name))
-    return df.select(*cols)
+    texts = [F.when(~F.col(name).rlike(r"^\s*\[\s*\]\s*$"), F.col(name)).alias(f"_text_{name}")
+             for name in sorted(arrays)]
+    return df.select(*cols, *texts)
 
 
 def filter_where(df: DataFrame, condition: str | None) -> DataFrame:
@@ -108,6 +105,8 @@ def project_lake(df: DataFrame, table: TableSpec, options: LoadOptions | None =
         src = source_of(c, table)
         cols.append(convert(c, table, src, options).alias(c.name))
         if with_sources:
-            cols.append(src.alias(f"_src_{c.name}"))
+            raw = c.source_name.strip().lower() if table.uses_formulas else c.raw_name
+            text = F.col(f"_text_{raw}") if c.is_array and raw in _array_sources(table) else src
+            cols.append(text.alias(f"_src_{c.name}"))
     cols += project_partitions(table)
     return df.select(*cols)

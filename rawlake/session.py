@@ -8,7 +8,6 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,18 +76,6 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/rawlake-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path for ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def estimated_bytes(df) -> int:
     """Catalyst's size estimate of a DataFrame (for file scans, the file sizes)."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()

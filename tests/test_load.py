@@ -209,3 +209,20 @@ def test_load_by_name_is_visible_at_once(spark, scratch):
         assert spark.table(lake).count() == 5
     tables.load_declared_partition(spark, raw, lake, spec, location, {"year": 2022, "month": 1})
     assert spark.table(lake).count() == 6
+
+
+def test_quarantine_tells_bad_arrays_from_absent_ones(spark, scratch):
+    from rawlake.plans.load import load_with_quarantine
+
+    # Made-up events: a good, an empty, a missing and two bad arrays.
+    tags = ['"tags": ["a"]', '"tags": []', '"other": 1', '"tags": "none"', '"tags": {"a": 1}']
+    rows = [("2021", "e.json", i, f'{{"id": {i}, {text}}}') for i, text in enumerate(tags, 1)]
+    land_raw(spark.createDataFrame(rows, "year string, file_name string, line_no long, line string"),
+             f"{scratch}/raw", ("year",))
+    spec = table_from_rows(
+        {"flow": "demo", "target_table": "events", "source_format": "json", "partitions": "year"},
+        [{"position": 1, "source_name": "id", "new_name": "id", "data_type": "bigint"},
+         {"position": 2, "source_name": "tags", "new_name": "tags", "data_type": "array<varchar>"}])
+    bad = load_with_quarantine(spark, spec, f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/quarantine",
+                               f"{scratch}/staging", {"year": "2021"})
+    assert sorted((r.line_no, r.failed_columns) for r in bad.collect()) == [(4, ["tags"]), (5, ["tags"])]
