@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rawlake.jobs.common import ErpData
 from rawlake.jobs.loads import PARTNER_COLUMNS, PARTNERS_FULL_SQL, PARTNERS_LAKE_SQL
+from rawlake.operators.checks import unknown_references
 from rawlake.plans.load import lake_rows
 
 
@@ -25,15 +26,8 @@ def merge_partner_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_partner_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows per partition and partner that the partner master doesn't know."""
     erp = ErpData(spark, data_dir)
-    master = (lake_rows(spark, erp.spec("partners"), erp.raw_location("partners"))
-              .select(F.col("partner_id").cast("string").alias("number")).dropna().distinct())
-    # Only digits name a partner; its number has no leading zeros.
-    number = F.when(F.col("partner").rlike(r"\A[0-9]+\z"),
-                    F.regexp_replace("partner", r"\A0+(?=[0-9])", ""))
-    # Counting first leaves few rows of a partner that very many lines name.
-    return (erp.table("lake_ledger").where("partner IS NOT NULL").groupBy("year", "month", "partner")
-            .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("number", number)
-            .join(master, "number", "left_anti").select("year", "month", "partner", "n_rows"))
+    master = lake_rows(spark, erp.spec("partners"), erp.raw_location("partners")).select("partner_id")
+    return unknown_references(erp.table("lake_ledger"), "partner", master, ["year", "month"])
 
 
 # Expected-result SQL, DuckDB dialect: the last line of each partner.

@@ -142,3 +142,18 @@ def enforce(report: DataFrame) -> DataFrame:
     if failed:
         raise ChecksFailed(report, failed)
     return report
+
+
+def unknown_references(rows: DataFrame, column: str, master: DataFrame, partition_columns) -> DataFrame:
+    """Texts per partition that refer to no number of ``master``, with their ``n_rows``.
+
+    Only digits refer to a number, leading zeros aside; any other text refers
+    to none, and NULL is no reference. ``master`` has one integer column, in
+    which NULLs and repeats don't matter.
+    """
+    number = F.when(F.col(column).rlike(r"\A[0-9]+\z"), F.regexp_replace(column, r"\A0+(?=[0-9])", ""))
+    known = master.select(F.col(master.columns[0]).cast("string").alias("_number")).dropna().distinct()
+    # Counting first leaves few rows of a text that very many rows hold.
+    return (rows.where(F.col(column).isNotNull()).groupBy(*partition_columns, column)
+            .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_number", number)
+            .join(known, "_number", "left_anti").select(*partition_columns, column, "n_rows"))

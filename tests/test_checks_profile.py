@@ -109,3 +109,14 @@ def test_failed_values_and_samples(spark):
     assert 1 <= len(sample.examples) <= 3 and set(sample.examples) <= {"x", "y", "z", "w", ""}
     report = profile.conversion_failures(converted, spec).collect()[0]
     assert (report.n_values, report.n_failed) == (7, 6)
+
+
+def test_unknown_references(spark):
+    from rawlake.operators.checks import unknown_references
+
+    texts = ["007", "7", "0", "000", "8", "08", "", " 7", "-7", "7\n", "x", None, "x", "00", "99999999999999999999"]
+    rows = spark.createDataFrame([("2021", text) for text in texts], "year string, partner string")
+    master = spark.createDataFrame([(7,), (7,), (None,), (0,), (-7,)], "partner_id long")
+    found = unknown_references(rows, "partner", master, ["year"])
+    assert {(r.partner, r.n_rows) for r in found.collect()} == {
+        ("8", 1), ("08", 1), ("", 1), (" 7", 1), ("-7", 1), ("7\n", 1), ("x", 2), ("99999999999999999999", 1)}
