@@ -10,6 +10,9 @@ are. Only different contexts of one anchor need their text: they go through a
 Burrows-Wheeler transform, on which backward steps find the places where
 neighbours in sorted order share 0, 1, 2, ... bytes. The search stops at the
 minimum length, and what is still together then is a repeat.
+
+An anchor next to a widespread passage has as many contexts as the passage has
+places. Those are too many for one task: their strings are grouped by hash.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from rawlake.llm.saved import saved
 GRAM = 32
 # Context text that goes through one transform.
 CHUNK_BYTES = 1 << 18
+# Context text of one anchor that a task may hold; the transform needs over 50 times as much.
+ANCHOR_BYTES = 1 << 21
 ROWS_PER_BATCH = 50_000
 
 
@@ -113,30 +118,25 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "gram long, context long, id long, place long, size int")
 
 
-def _met(places: DataFrame) -> DataFrame:
+def _met(places: DataFrame, most: int) -> DataFrame:
     """What is known once equal anchors meet.
 
     ``seen`` rows have a context that occurs earlier, as a whole. The others are
-    the first places of contexts whose anchor also has different contexts.
-    Anchors that occur once are gone. Only the first places of one anchor are
-    held at a time.
+    the first places of contexts whose anchor also has different contexts; if
+    those are more than ``most``, one of them is marked ``crowded``. Anchors that
+    occur once are gone. Of one anchor, at most one place is held back.
     """
     names = ["gram", "context", "id", "place", "size"]
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = {name: np.zeros(0, np.int64) for name in names}
-        last = None
+        alone = {name: np.zeros(0, np.int64) for name in names}
+        last, gram, given = None, None, 0
 
-        def out(table: dict, chosen: np.ndarray, seen: bool) -> pa.RecordBatch:
+        def out(table: dict, chosen: np.ndarray, seen: bool, crowded: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [*(pa.array(table[name][chosen]) for name in ("gram", "id", "place", "size")),
-                 pa.array(np.full(int(chosen.sum()), seen))], ["gram", "id", "place", "size", "seen"])
-
-        def complete(open_run: bool) -> np.ndarray:
-            """Which first places have all of their anchor's contexts here."""
-            if open_run and len(firsts["gram"]):
-                return firsts["gram"] != firsts["gram"][-1]
-            return np.ones(len(firsts["gram"]), bool)
+                 pa.array(np.full(int(chosen.sum()), seen)), pa.array(crowded[chosen])],
+                ["gram", "id", "place", "size", "seen", "crowded"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -147,15 +147,24 @@ def _met(places: DataFrame) -> DataFrame:
             new = (pair != before).any(axis=0)
             new[0] |= last is None
             last = pair[:, -1:]
-            yield out(table, ~new, True)
-            firsts = {name: np.concatenate([firsts[name], table[name][new]]) for name in names}
-            done = complete(open_run=True)
-            yield out(firsts, done & _shared(firsts["gram"]), False)
-            firsts = {name: column[~done] for name, column in firsts.items()}
-        yield out(firsts, _shared(firsts["gram"]), False)
+            yield out(table, ~new, True, np.zeros(len(new), bool))
+            firsts = {name: np.concatenate([alone[name], table[name][new]]) for name in names}
+            grams = firsts["gram"]
+            if not len(grams):
+                continue
+            # Each context's number among those of its anchor, with those given out before.
+            begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+            number = np.arange(len(grams)) - np.repeat(begins, np.diff(np.r_[begins, len(grams)]))
+            if given:
+                number[grams == gram] += given
+            chosen = _shared(grams) | (number > 0)
+            yield out(firsts, chosen, False, number == most)
+            # The last anchor's only context may get company in the next batch.
+            gram, given = grams[-1], int(number[-1]) + 1 if chosen[-1] else 0
+            alone = {name: column[len(grams) - (not chosen[-1]):] for name, column in firsts.items()}
 
     return (places.repartition("gram").sortWithinPartitions("gram", "context", "id", "place")
-            .mapInArrow(meet, "gram long, id long, place long, size long, seen boolean"))
+            .mapInArrow(meet, "gram long, id long, place long, size long, seen boolean, crowded boolean"))
 
 
 def _shared(ordered: np.ndarray) -> np.ndarray:
@@ -305,6 +314,23 @@ def _by_gram(found: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield group
 
 
+def _grouped(contexts: DataFrame, length: int) -> DataFrame:
+    """Repeats among different contexts of one anchor, as (id, start, end), for any number of contexts.
+
+    Strings are equal if two 64-bit hashes are. Only the first and last place of
+    each string are gathered, so no task holds an anchor's contexts.
+    """
+    string = F.substring("text", F.col("at") + 1, F.lit(length))
+    strings = (contexts.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)))
+               .select("gram", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("check"),
+                       F.struct("id", (F.col("start") + F.col("at")).alias("start")).alias("found")))
+    keys = ["gram", "hash", "check"]
+    repeated = saved(strings.groupBy(*keys).agg(F.min("found").alias("first"), F.max("found").alias("last"))
+                     .where("first != last").drop("last"), "repeated-strings")
+    return (strings.join(repeated, keys).where("found != first")
+            .select("found.id", "found.start", (F.col("found.start") + length).alias("end")))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts earlier.
@@ -322,17 +348,25 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    met = saved(_met(_places(texts.where("id IS NOT NULL"), length)), "anchors")
+    most = max(2, ANCHOR_BYTES // (2 * length - GRAM))
+    met = saved(_met(_places(texts.where("id IS NOT NULL"), length), most), "anchors")
     met = met.withColumn("start", F.greatest(F.col("place") - (length - GRAM), F.lit(0)))
 
-    wanted = (met.where("NOT seen").groupBy("id")
-              .agg(F.collect_list(F.struct("gram", "place", "start", "size")).alias("wanted")))
-    contexts = (texts.join(wanted, "id").select("id", F.explode(F.transform("wanted", lambda w: F.struct(
-        w["gram"].alias("gram"), w["start"].alias("start"), (w["place"] - w["start"]).alias("place"),
-        F.substring("text", w["start"].cast("int") + 1, w["size"].cast("int")).alias("text")))).alias("c"))
-        .select("id", "c.*"))
-    found = _compared(contexts, length).union(
-        met.where("seen").select("id", "start", (F.col("start") + F.col("size")).alias("end")))
+    def contexts(firsts: DataFrame) -> DataFrame:
+        wanted = firsts.groupBy("id").agg(F.collect_list(F.struct("gram", "place", "start", "size")).alias("wanted"))
+        return (texts.join(wanted, "id").select("id", F.explode(F.transform("wanted", lambda w: F.struct(
+            w["gram"].alias("gram"), w["start"].alias("start"), (w["place"] - w["start"]).alias("place"),
+            F.substring("text", w["start"].cast("int") + 1, w["size"].cast("int")).alias("text")))).alias("c"))
+            .select("id", "c.*"))
+
+    firsts = met.where("NOT seen")
+    found = met.where("seen").select("id", "start", (F.col("start") + F.col("size")).alias("end"))
+    crowded = saved(met.where("crowded").select("gram"), "crowded-anchors")
+    if not crowded.isEmpty():
+        many = saved(contexts(firsts.join(crowded, "gram", "left_semi")), "crowded-contexts")
+        found = found.union(_grouped(many, length))
+        firsts = firsts.join(crowded, "gram", "left_anti")
+    found = found.union(_compared(contexts(firsts), length))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_bytes", T.LongType()),
