@@ -3,8 +3,9 @@
 Of each licence notice, the words that fewest documents contain are its
 anchors. A document is looked at closely only if it has anchors. If several of
 a notice's anchors stand as far apart in the document as in the notice, and a
-phrase that the notice cannot do without is there too, the document carries
-that licence. Everything is built-in Spark SQL.
+phrase that the notice cannot do without is near them, the document carries
+that licence. Where a licence has versions, the phrase names the version.
+Everything is built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -12,21 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Label: the wording of the notice, and the phrase it must contain.
+
+def _of_version(name: str, number: str) -> tuple[str, ...]:
+    """The usual ways to write a licence's name with its version, as words."""
+    return (*(f"{name} {between}{number}" for between in ("", "v", "v ", "version ", "license ", "license v",
+                                                          "license v ", "license version ")),
+            f"version {number} of the {name}")
+
+
+# Label: the wording of the notice, and phrases of which it must contain one.
 NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license"),
+    "apache-2.0": ("licensed under the apache license version 2 0", *_of_version("apache license", "2 0"),
+                   "apache license version 2"),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc"),
+    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", *_of_version("cc by nc", "4 0"),
+                     *_of_version("attribution noncommercial", "4 0")),
     "cc-by-sa-4.0": ("licensed under a creative commons attribution sharealike 4 0 international license",
-                     "attribution sharealike"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "gnu general public license"),
+                     *_of_version("attribution sharealike", "4 0")),
+    "gpl-3.0": ("licensed under the gnu general public license version 3",
+                *_of_version("gnu general public license", "3"), "gnu general public license either version 3",
+                "gnu general public license as published by the free software foundation version 3",
+                "gnu general public license as published by the free software foundation either version 3"),
     "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee "
             "is hereby granted", "with or without fee is hereby granted"),
     "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files", "free of charge to any person obtaining a copy"),
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
-                "mozilla public license"),
+                *_of_version("mozilla public license", "2 0")),
     "unlicense": ("this is free and unencumbered software released into the public domain",
                   "unencumbered software"),
 }
@@ -36,6 +50,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANCHORS = 5
 ANCHORS_IN_PLACE = 3
+# Words before and behind a notice in which its phrase may stand, if it is worded differently.
+AROUND = 16
 
 
 def _words(text_col: str) -> Column:
@@ -54,10 +70,10 @@ def document_frequencies(worded: DataFrame, words: list[str]) -> dict[str, int]:
     return dict.fromkeys(words, 0) | {row["word"]: row["count"] for row in found}
 
 
-def anchor_postings(frequencies: dict[str, int], notices: dict[str, tuple[str, str]]) -> list[tuple[str, str, int]]:
+def anchor_postings(frequencies: dict[str, int], notices: dict[str, tuple[str, ...]]) -> list[tuple[str, str, int]]:
     """(word, label, place in the notice) of each notice's rarest words."""
     postings = []
-    for label, (wording, _) in notices.items():
+    for label, (wording, *_) in notices.items():
         words = wording.split()
         rarest = sorted(set(words), key=lambda word: (frequencies[word], word))[:ANCHORS]
         postings += [(word, label, place) for place, word in enumerate(words) if word in rarest]
@@ -84,7 +100,7 @@ def _phrase_places(phrases: list[str]) -> Column:
         F.expr("CAST(array() AS array<struct<phrase:string,place:int>>)"))
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] | None = None,
+def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None,
                   phrases: dict[str, str] | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id column, n_words, phrases, notices.
@@ -98,7 +114,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] | None =
     notices = NOTICES if notices is None else notices
     phrases = PHRASES if phrases is None else phrases
     worded = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
-    vocabulary = sorted({word for wording, _ in notices.values() for word in wording.split()})
+    vocabulary = sorted({word for wording, *_ in notices.values() for word in wording.split()})
     postings = anchor_postings(document_frequencies(worded, vocabulary), notices)
     index = F.array(*(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(place).alias("place"))
                       for word, label, place in postings))
@@ -120,13 +136,18 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] | None =
     last = ANCHORS_IN_PLACE - 1
     runs = F.filter("begins", lambda begin, i: begin.eqNullSafe(F.get("begins", i + last))
                     & ~begin.eqNullSafe(F.get("begins", i - 1)))
-    joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    present = F.filter(_texts(list(notices)), lambda label: F.contains(
-        joined, F.create_map(*(F.lit(part) for name, (_, phrase) in notices.items()
-                               for part in (name, f" {phrase} ")))[label]))
+    required = F.create_map(*(part for label, (wording, *needed) in notices.items() for part in (
+        F.lit(label), F.struct(F.lit(len(wording.split()) + 2 * AROUND).alias("size"),
+                               _texts([f" {phrase} " for phrase in needed]).alias("phrases")))))
+
+    def has_phrase(run: Column) -> Column:
+        near = F.slice("words", F.greatest(run["place"] - AROUND, F.lit(0)) + 1, required[run["label"]]["size"])
+        text = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
+        return F.exists(required[run["label"]]["phrases"], lambda phrase: F.contains(text, phrase))
+
     matched = looked_up.withColumn("runs", F.when(F.size("begins") > 0, runs))
     verified = F.when(F.size("runs") > 0, F.transform(
-        F.filter("runs", lambda run: F.array_contains(present, run["label"])),
+        F.filter("runs", has_phrase),
         lambda run: F.struct(run["label"].alias("label"), run["place"].alias("place"),
                              (F.size(F.filter("begins", lambda begin: begin == run)) / sizes[run["label"]]).alias("share"))))
     return matched.select(
