@@ -292,7 +292,6 @@ def _contaminated():
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those of which a twentieth or more is benchmark text."""
-    found = (benchmark_overlaps(docs, benchmark).withColumn("n_hit", _hit_words())
-             .where(_contaminated()).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without those of which a twentieth or more is benchmark text, each row judged by its own text."""
+    found = benchmark_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, id_col="row")
+    return found.withColumn("n_hit", _hit_words()).where(~_contaminated()).select("row.*")

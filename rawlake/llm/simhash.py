@@ -28,6 +28,7 @@ SEED = 42
 # Fingerprints compared in one place; a key with more is split into blocks, of
 # which each pair meets in a task of its own.
 BLOCK = 20_000
+ROW_KEY = "near_copy_row"
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -221,7 +222,15 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` without near copies: of each class, the row with the smallest doc_id stays."""
-    kept = (near_duplicates(docs, shingle, distance).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without near copies: of each class, one row with the smallest doc_id stays.
+
+    Rows without a doc_id stay unless they are copies; those with one go first.
+    Rows that share a doc_id are judged each by its own text.
+    """
+    # The key must be the same whenever it is read, so it is written.
+    keyed = saved(docs.select("*", F.monotonically_increasing_id().alias(ROW_KEY)), "keyed-rows")
+    classes = near_duplicates(keyed, shingle, distance, id_col=ROW_KEY)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY))
+    kept = (keyed.select(ROW_KEY, "doc_id").join(classes, ROW_KEY).groupBy("component_id")
+            .agg(first.alias("first")).select(f"first.{ROW_KEY}"))
+    return keyed.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
