@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlake.jobs.common import ErpData, result_frame
-from rawlake.operators.checks import (REPORT_SCHEMA, ChecksFailed, enforce, partition_checks,
-                                      table_checks)
+from rawlake.operators.checks import ChecksFailed, check_flow, partition_checks
 from rawlake.plans.load import load_flow, load_table
 from rawlake.plans.sinks import read_lake
 from rawlake.sources import storage
-from rawlake.spec import TableSpec, partition_prefix
+from rawlake.spec import TableSpec
 
 FLOW_MONTH = {"year": "2024", "month": "12"}
 STOP_ATTEMPTS = 20
@@ -109,18 +108,6 @@ def resume_flow_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def flow_checks(run: FlowRun, partition) -> DataFrame:
-    """Every declared check of the flow's active tables on one partition."""
-    report = None
-    for table in run.erp.flow().active_tables():
-        rows = run.lake(table)
-        for name, value in partition_prefix(table.partitions, partition):
-            rows = rows.where(F.col(name) == value)
-        one = table_checks(rows, table)
-        report = one if report is None else report.unionByName(one)
-    return report
-
-
 def check_flow_all_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every erp table in full, then run every declared check per partition."""
     erp = ErpData(spark, data_dir)
@@ -134,22 +121,14 @@ def check_flow_all_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_flow_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the flow for 2024/12, then run every declared lake check.
-
-    The report is always produced (and saved with the run); the check step
-    fails when any check fails, which is reported here as the saved report.
-    """
+    """Load the flow for 2024/12 and run every declared lake check; the report is returned even if checks fail."""
     erp = ErpData(spark, data_dir)
     run = FlowRun(erp, "flow-checks")
     load_flow(spark, erp.flow(), run.raw_location, run.lake_location, FLOW_MONTH)
-    location = f"{run.run}/reports/checks"
-    flow_checks(run, FLOW_MONTH).write.mode("overwrite").parquet(location)
-    report = spark.read.schema(REPORT_SCHEMA).parquet(location)
     try:
-        enforce(report)
+        return check_flow(erp.flow(), run.lake, FLOW_MONTH, f"{run.run}/reports/checks")
     except ChecksFailed as failed:
         return failed.report
-    return report
 
 
 def _flow_sql():

@@ -11,7 +11,7 @@ from rawlake.jobs.common import ErpData, result_frame
 from rawlake.jobs.flows import RAW_SOURCE
 from rawlake.operators.validate import mapping_violations
 from rawlake.plans import tables as catalog
-from rawlake.plans.provision import Catalog, provision_flow, raw_owner
+from rawlake.plans.provision import Catalog, load_provisioned_flow, provision_flow, raw_owner
 from rawlake.plans.sinks import overwrite_lake
 from rawlake.sources import storage
 from rawlake.spec import ColumnSpec, FlowSpec, MappingError, TableSpec, partition_prefix
@@ -141,6 +141,22 @@ def load_movements_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(lake)
 
 
+def load_flow_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole erp flow and then 2023 again through declared tables; rows per table and partition."""
+    run = ErpCatalogRun(spark, data_dir, "flow-by-name")
+    run.seed_ledger_files()
+    flow = run.erp.flow()
+    provision_flow(spark, flow, run.cat, run.raw_location, run.lake_location)
+    load_provisioned_flow(spark, flow, run.cat, run.raw_location)
+    loaded = load_provisioned_flow(spark, flow, run.cat, run.raw_location, {"year": "2023"})
+    counts = None
+    for result in loaded:
+        parts = [F.col(p) if p in result.rows.columns else F.lit(None).cast("string").alias(p) for p in ("year", "month")]
+        one = result.rows.select(F.lit(result.table).alias("table_name"), *parts).groupBy("table_name", "year", "month").count()
+        counts = one if counts is None else counts.union(one)
+    return counts.withColumnRenamed("count", "n_rows")
+
+
 def schema_change_reprovision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a nullable column to the ledger mapping and re-declare its tables.
 
@@ -237,3 +253,16 @@ UNION ALL SELECT flow, target_table, position, 'bad_type' FROM d
 WHERE kind NOT IN ('char', 'varchar', 'decimal', 'float', 'double', 'date', 'timestamp', 'boolean',
                    'tinyint', 'smallint', 'integer', 'bigint', 'array<char>', 'array<varchar>')
 """
+
+
+def _flow_partitions_sql() -> str:
+    from rawlake.jobs.loads import CONVERTED_LEDGER_SQL, LEDGER_REVERSALS_ALL_SQL, MOVEMENTS_LAKE_SQL, PARTNERS_FULL_SQL
+
+    return " UNION ALL ".join([
+        *(f"SELECT '{name}' AS table_name, year, month, count(*) AS n_rows FROM ({rows}) GROUP BY ALL" for name, rows in (
+            ("ledger", CONVERTED_LEDGER_SQL), ("ledger_reversals", LEDGER_REVERSALS_ALL_SQL), ("movements", MOVEMENTS_LAKE_SQL))),
+        f"SELECT 'partners', NULL, NULL, count(*) FROM ({PARTNERS_FULL_SQL})"])
+
+
+# Expected-result SQL: rows per table and partition after a full load of the flow.
+FLOW_PARTITION_ROWS_SQL = _flow_partitions_sql()

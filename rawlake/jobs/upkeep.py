@@ -12,7 +12,7 @@ from rawlake.operators.compare import changed_groups, mapping_changes
 from rawlake.plans import tables as catalog
 from rawlake.plans.load import lake_rows
 from rawlake.plans.sinks import overwrite_lake
-from rawlake.plans.upkeep import carry_over, compact_table
+from rawlake.plans.upkeep import carry_over, cluster_table, compact_table
 from rawlake.spec import load_flow
 
 
@@ -66,6 +66,17 @@ def compact_ledger(erp: ErpData, name: str) -> DataFrame:
     return erp.spark.table(name)
 
 
+def cluster_ledger_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared ledger lake table after its files were laid out by account and partner."""
+    run = ErpCatalogRun(spark, data_dir, "cluster")
+    run.seed_ledger_files()
+    spec, name = run.erp.declared("ledger"), run.cat.lake("ledger")
+    catalog.create_lake_table(spark, name, spec, run.ledger_lake)
+    catalog.repair_partitions(spark, name, spec, run.ledger_lake)
+    cluster_table(spark, name, spec, f"{run.run}/clustered/ledger", ("account", "partner"))
+    return spark.table(name)
+
+
 # Expected-result SQL, DuckDB dialect: documents whose rows differ from a full reload.
 LEDGER_RELOAD_DIFF_SQL = f"""
 SELECT year, month, company, doc_no, sum(greatest(-change, 0)) AS n_removed, sum(greatest(change, 0)) AS n_added

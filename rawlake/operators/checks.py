@@ -9,10 +9,12 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawlake.spec import TableSpec
+from rawlake.spec import FlowSpec, TableSpec, partition_prefix
 
 
 def check_not_null(df: DataFrame, columns, partition_columns=()) -> DataFrame:
@@ -144,6 +146,32 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def check_flow(flow: FlowSpec, rows_of: Callable[[TableSpec], DataFrame], partition=None,
+               report_location: str | None = None) -> DataFrame:
+    """Run every declared check of a flow's active tables and return the report, or raise ``ChecksFailed`` with it.
+
+    ``rows_of`` gives a table's lake rows. ``partition`` limits partitioned
+    tables to a partition or prefix. With ``report_location`` the report is
+    saved there first, so that the checks run once, whoever reads it.
+    """
+    report = None
+    for table in flow.active_tables():
+        rows = rows_of(table)
+        for name, value in partition_prefix(table.partitions, partition):
+            rows = rows.where(F.col(name) == value)
+        one = table_checks(rows, table)
+        report = one if report is None else report.unionByName(one)
+    if report_location:
+        report.write.mode("overwrite").parquet(report_location)
+        report = report.sparkSession.read.schema(REPORT_SCHEMA).parquet(report_location)
+    return enforce(report)
+
+
+def reference_number(column: str) -> Column:
+    """The number that a text refers to, as text: its digits without leading zeros; NULL for other texts."""
+    return F.when(F.col(column).rlike(r"\A[0-9]+\z"), F.regexp_replace(column, r"\A0+(?=[0-9])", ""))
+
+
 def unknown_references(rows: DataFrame, column: str, master: DataFrame, partition_columns) -> DataFrame:
     """Texts per partition that refer to no number of ``master``, with their ``n_rows``.
 
@@ -151,9 +179,8 @@ def unknown_references(rows: DataFrame, column: str, master: DataFrame, partitio
     to none, and NULL is no reference. ``master`` has one integer column, in
     which NULLs and repeats don't matter.
     """
-    number = F.when(F.col(column).rlike(r"\A[0-9]+\z"), F.regexp_replace(column, r"\A0+(?=[0-9])", ""))
     known = master.select(F.col(master.columns[0]).cast("string").alias("_number")).dropna().distinct()
     # Counting first leaves few rows of a text that very many rows hold.
     return (rows.where(F.col(column).isNotNull()).groupBy(*partition_columns, column)
-            .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_number", number)
+            .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_number", reference_number(column))
             .join(known, "_number", "left_anti").select(*partition_columns, column, "n_rows"))

@@ -13,6 +13,7 @@ mapping order and stops at the first failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,12 +71,14 @@ def convert_lines(lines: DataFrame, table: TableSpec, options: LoadOptions | Non
 
 def lake_rows(spark: SparkSession, table: TableSpec, raw_location: str, partition=None,
               options: LoadOptions | None = None, keep=(), with_sources: bool = False,
-              row_numbers: bool | None = None) -> DataFrame:
+              row_numbers: bool | None = None,
+              mend: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Converted lake rows for one partition prefix (or the whole source).
 
     The table's own filter replaces the caller's; both see cleaned raw
     strings and ``row_num``. Line numbers are computed only when the filter
-    or a formula uses them, unless ``row_numbers`` asks for them.
+    or a formula uses them, unless ``row_numbers`` asks for them. ``mend`` may
+    change the raw fields before they are cleaned.
     """
     options = options or LoadOptions()
     prefix = partition_prefix(table.partitions, partition)
@@ -83,6 +86,8 @@ def lake_rows(spark: SparkSession, table: TableSpec, raw_location: str, partitio
     if row_numbers is None:
         row_numbers = table.needs_row_number(where)
     raw = scan_raw(spark, table, raw_location, prefix, row_numbers)
+    if mend:
+        raw = mend(raw)
     cleaned = filter_where(clean_raw(raw, table), where)
     return project_lake(cleaned, table, options, keep=keep, with_sources=with_sources)
 

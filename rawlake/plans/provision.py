@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from rawlake.functions.convert import LoadOptions
 from rawlake.plans import tables as catalog
+from rawlake.plans.load import FlowLoadError, LoadResult
 from rawlake.spec import FlowSpec, TableSpec
 
 
@@ -48,6 +50,26 @@ def raw_owner(flow: FlowSpec, table: TableSpec) -> TableSpec:
     return table
 
 
+def load_provisioned_flow(spark: SparkSession, flow: FlowSpec, cat: Catalog, raw_location_of, partition=None,
+                          options: LoadOptions | None = None, tables=None) -> list[LoadResult]:
+    """Load the chosen (default: active) tables by name, in mapping order, for a partition, a prefix or whole.
+
+    The tables must be declared. Unpartitioned ones are loaded whole in any
+    case. The first failure stops the run and is raised as ``FlowLoadError``.
+    """
+    results = []
+    for table in flow.select(tables):
+        owner = raw_owner(flow, table)
+        try:
+            catalog.load_declared(spark, cat.raw(owner.name), cat.lake(table.name), table, raw_location_of(owner),
+                                  partition, options)
+        except Exception as exc:  # stop at the first failing table
+            results.append(LoadResult(table.name, error=exc))
+            raise FlowLoadError(table.name, results) from exc
+        results.append(LoadResult(table.name, rows=spark.table(cat.lake(table.name))))
+    return results
+
+
 def provision_flow(spark: SparkSession, flow: FlowSpec, cat: Catalog, raw_location_of,
                    lake_location_of, tables=None, repair: bool = True) -> list[tuple]:
     """Re-declare raw and lake tables of the chosen (default: active) tables.

@@ -174,28 +174,65 @@ def raw_table_lines(spark: SparkSession, name: str, table: TableSpec, prefix=())
                      *[F.col(p) for p in table.partitions])
 
 
-def load_declared_partition(spark: SparkSession, raw_name: str, lake_name: str, table: TableSpec,
-                            raw_location: str, partition, options: LoadOptions | None = None) -> None:
-    """Register one raw partition and load it into the declared lake table.
-
-    The lake partition is replaced and is visible under the table's name at
-    once, with no repair. A partition with a missing level raises "Missing
-    partition" before anything is registered or written.
+def load_declared(spark: SparkSession, raw_name: str, lake_name: str, table: TableSpec, raw_location: str,
+                  partition=None, options: LoadOptions | None = None) -> None:
+    """Load a declared raw table into a declared lake table, both by name.
+
+    ``partition`` may name one partition, a prefix such as a year, or nothing;
+    an unpartitioned table is always loaded whole. Raw folders found there are
+    registered first. The load replaces exactly what lies under the prefix, and
+    what it wrote is visible under the table's name at once, with no repair.
     """
     from rawlake.plans.load import convert_lines
 
-    add_partition(spark, raw_name + LINES_SUFFIX, table, raw_location, partition)
     prefix = partition_prefix(table.partitions, partition)
-    rows = convert_lines(raw_table_lines(spark, raw_name, table, prefix), table, options)
-    values = ", ".join(f"`{k}` = {_quote(v)}" for k, v in prefix)
+    if prefix and len(prefix) == len(table.partitions):
+        add_partition(spark, raw_name + LINES_SUFFIX, table, raw_location, dict(prefix))
+    else:
+        repair_partitions(spark, raw_name, table, raw_location, lines_table=True)
+    rows = convert_lines(raw_table_lines(spark, raw_name, table, prefix), table, options).drop(*dict(prefix))
+    open_levels = list(table.partitions[len(prefix):])
+    if open_levels:
+        rows = rows.hint("rebalance", *open_levels)
+    clause = ", ".join([*(f"`{k}` = {_quote(v)}" for k, v in prefix), *(f"`{k}`" for k in open_levels)])
     view = f"loaded_{uuid.uuid4().hex}"
-    rows.drop(*table.partitions).createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {_ident(lake_name)} PARTITION ({values}) SELECT * FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {_ident(lake_name)} {f'PARTITION ({clause})' if clause else ''} "
+                  f"SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
+def load_declared_partition(spark: SparkSession, raw_name: str, lake_name: str, table: TableSpec,
+                            raw_location: str, partition, options: LoadOptions | None = None) -> None:
+    """Load one whole partition by name (see ``load_declared``).
+
+    A partition with a missing level raises "Missing partition" before anything
+    is registered or written.
+    """
+    add_partition(spark, raw_name + LINES_SUFFIX, table, raw_location, partition)
+    load_declared(spark, raw_name, lake_name, table, raw_location, partition, options)
+
+
+def read_folders(spark: SparkSession) -> list[str]:
+    """Every folder that a table or partition registered in the session's catalog reads."""
+    catalog, folders = spark._jsparkSession.sessionState().catalog(), []
+    for database in spark.catalog.listDatabases():
+        for found in spark.catalog.listTables(database.name):
+            if found.isTemporary or found.tableType == "VIEW":
+                continue
+            name = spark._jvm.org.apache.spark.sql.catalyst.TableIdentifier(
+                found.name, spark._jvm.scala.Option.apply(database.name))
+            table = catalog.getTableMetadata(name)
+            places = [table]
+            if table.partitionColumnNames().nonEmpty():
+                listed = catalog.listPartitions(name, spark._jvm.scala.Option.empty())
+                places = [listed.apply(i) for i in range(listed.size())]
+            folders += [place.location().toString().rstrip("/") for place in places]
+    return folders
+
+
 def read_raw_table(spark: SparkSession, name: str, table: TableSpec, prefix=()) -> DataFrame:
     """Rows of a raw table with ``file_name`` and ``line_no`` (position in file).
 

@@ -12,7 +12,9 @@ gives NULL, and a line that is not a JSON object gives NULL everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_FIELD = "\\N"
@@ -33,6 +35,27 @@ def delimited_fields(line: Column, count: int, delimiter: str) -> list[Column]:
     return out
 
 
+def rejoin_text_field(raw: DataFrame, text: int, delimiter: str, follows: Callable[[Column], Column]) -> DataFrame:
+    """Realign delimited lines in which a free text holds the delimiter itself.
+
+    ``raw`` has ``line`` and its fields ``col1..colN``; field ``text`` (from 1)
+    is free text, and ``follows`` tells whether a value can be that of the field
+    behind it. If the first such value lies further back, all before it is text:
+    the two columns get their values from there, and ``realigned`` is true.
+    Columns behind them keep what they had.
+    """
+    parts = F.split("line", delimiter_regex(delimiter), -1)
+    # How many fields the text takes; 0 if no value can follow it.
+    taken = F.array_position(F.transform(F.slice("parts", text + 1, F.greatest(F.size("parts") - text, F.lit(0))), follows),
+                             F.lit(True)).cast("int")
+    placed = raw.withColumn("parts", parts).withColumn("taken", taken).withColumn("realigned", F.col("taken") > 1)
+    behind = F.get("parts", F.lit(text - 1) + F.col("taken"))
+    found = {f"col{text}": F.array_join(F.slice("parts", F.lit(text), F.col("taken")), delimiter),
+             f"col{text + 1}": F.when(behind != NULL_FIELD, behind)}
+    return placed.withColumns({name: F.when(F.col("realigned"), value).otherwise(F.col(name))
+                               for name, value in found.items()}).drop("parts", "taken")
+
+
 def json_fields(line: Column, keys) -> list[Column]:
     """One string column per key (lower-case names), matched in any case."""
     # Inside another object, anything behind the line's own object is an error.

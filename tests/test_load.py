@@ -226,3 +226,36 @@ def test_quarantine_tells_bad_arrays_from_absent_ones(spark, scratch):
     bad = load_with_quarantine(spark, spec, f"{scratch}/raw", f"{scratch}/lake", f"{scratch}/quarantine",
                                f"{scratch}/staging", {"year": "2021"})
     assert sorted((r.line_no, r.failed_columns) for r in bad.collect()) == [(4, ["tags"]), (5, ["tags"])]
+
+
+def test_a_year_and_whole_tables_load_by_name(spark, scratch):
+    from rawlake.plans import tables
+    from rawlake.plans.load import FlowLoadError
+    from rawlake.plans.provision import Catalog, load_provisioned_flow, provision_flow
+
+    orders = orders_table()
+    plain = table_from_rows({"flow": "demo", "target_table": "notes", "source_filename": "notes.csv", "partitions": ""},
+                            [{"position": 1, "source_name": "A", "new_name": "a", "data_type": "integer", "nullable": "y"}])
+    land_orders(spark, f"{scratch}/raw/{orders.raw_key}")
+    notes = spark.createDataFrame([("n.csv", 1, "1"), ("n.csv", 2, "x")], "file_name string, line_no long, line string")
+    land_raw(notes, f"{scratch}/raw/{plain.raw_key}")
+    flow, names = FlowSpec("demo", (orders, plain)), Catalog(spark, f"{scratch}/catalog")
+    raw_of, lake_of = (lambda t: f"{scratch}/raw/{t.raw_key}"), (lambda t: f"{scratch}/lake/{t.name}")
+    provision_flow(spark, flow, names, raw_of, lake_of)
+
+    def state():
+        months = spark.table(names.lake("orders")).groupBy("year", "month").count().collect()
+        return {(row.year, row.month): row["count"] for row in months}, spark.table(names.lake("notes")).count()
+
+    everything = {("2021", "01"): 5, ("2021", "02"): 1, ("2022", "01"): 1}
+    load_provisioned_flow(spark, flow, names, raw_of)
+    assert state() == (everything, 2)
+    # A lake month of the year without raw files goes; other years stay.
+    spark.sql(f"INSERT INTO {names.lake('orders')} PARTITION (year = '2021', month = '07') VALUES (1, 'a', 1, NULL)")
+    spark.sql(f"INSERT INTO {names.lake('orders')} PARTITION (year = '2020', month = '07') VALUES (1, 'a', 1, NULL)")
+    load_provisioned_flow(spark, flow, names, raw_of, {"year": 2021})
+    assert state() == (everything | {("2020", "07"): 1}, 2)
+    tables.drop_tables(spark, [names.lake("orders")])
+    with pytest.raises(FlowLoadError) as failed:
+        load_provisioned_flow(spark, flow, names, raw_of)
+    assert [result.table for result in failed.value.results] == ["orders"]

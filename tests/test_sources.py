@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rawlake.sources.fields import delimited_fields, json_fields
+from rawlake.sources.fields import delimited_fields, json_fields, rejoin_text_field
 from rawlake.sources.landing import land_raw
 from rawlake.sources.text import scan_lines, with_row_numbers
 
@@ -149,3 +149,14 @@ def test_a_line_must_be_one_json_object(spark):
     got = frame.select("n", *json_fields(F.col("line"), ["id", "tags"])).orderBy("n").collect()
     assert [row.id for row in got] == ["1", None, None, None, None, None, "x"]
     assert got[0].tags == '["a"]'
+
+
+def test_text_fields_that_hold_the_delimiter_are_realigned(spark):
+    lines = ["a|text|0|x", "a|te|xt|1", "a|te|x|t|\\N|y", "a|no flag|here", "a", "", "a||0", "a|b|c|0|1"]
+    raw = spark.createDataFrame([(line,) for line in lines], "line string")
+    raw = raw.select("line", *delimited_fields(F.col("line"), 4, "|"))
+    found = rejoin_text_field(raw, 2, "|", lambda value: value.isin("0", "1", "\\N")).drop("line")
+    assert [tuple(row) for row in found.collect()] == [
+        ("a", "text", "0", "x", False), ("a", "te|xt", "1", "1", True), ("a", "te|x|t", None, "t", True),
+        ("a", "no flag", "here", None, False), ("a", None, None, None, False), ("", None, None, None, False),
+        ("a", "", "0", None, False), ("a", "b|c", "0", "0", True)]

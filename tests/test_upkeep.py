@@ -1,12 +1,18 @@
 """Comparing, migrating and compacting small made-up tables."""
 
+import glob
+import os
+import random
 from collections import Counter
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
 from rawlake.operators.compare import changed_groups, mapping_changes
 from rawlake.plans import tables
 from rawlake.plans.provision import Catalog
 from rawlake.plans.sinks import append_lake, overwrite_lake
-from rawlake.plans.upkeep import carry_over, compact_table
+from rawlake.plans.upkeep import carry_over, cluster_table, compact_table, unread_files
 from rawlake.sources import storage
 from rawlake.spec import table_from_rows
 
@@ -70,3 +76,48 @@ def test_compaction_keeps_rows_in_fewer_files(spark, scratch):
     assert spark.table(name).select("_metadata.file_path").distinct().count() == 3
     assert storage.file_listing(spark, lake) == files
     assert compact_table(spark, name, spec, f"{scratch}/again") == 0
+
+
+def test_clustered_files_can_be_skipped_by_either_column(spark, scratch):
+    chance = random.Random(5)
+    rows = [("2023", chance.choice([None, *range(40), *[7] * 8]), chance.choice([None, *map(str, range(1000, 1030)), *["1002"] * 6]), n)
+            for n in range(1000)] + [("2024", 1, "x", n) for n in range(5)]
+    rows += rows[:20]
+    spec = table_from_rows({"flow": "demo", "target_table": "t", "partitions": "year"},
+                           [{"position": i, "source_name": name, "new_name": name, "data_type": kind, "length": "9"}
+                            for i, (name, kind) in enumerate((("a", "integer"), ("b", "varchar"), ("n", "integer")), 1)])
+    name = Catalog(spark, f"{scratch}/catalog").lake("t")
+    overwrite_lake(spark.createDataFrame(rows, "year string, a int, b string, n int"), f"{scratch}/lake", spec)
+    tables.create_lake_table(spark, name, spec, f"{scratch}/lake")
+    tables.repair_partitions(spark, name, spec, f"{scratch}/lake")
+    for run in range(2):
+        assert cluster_table(spark, name, spec, f"{scratch}/clustered{run}", ("a", "b")) == 2
+        assert Counter(map(tuple, spark.table(name).select("year", "a", "b", "n").collect())) == Counter(rows)
+    files = glob.glob(f"{scratch}/clustered1/year=2023/*.parquet")
+    assert len(files) == 16 and len(glob.glob(f"{scratch}/clustered1/year=2024/*.parquet")) <= 16
+    held = [pq.read_table(file, columns=["a", "b"]) for file in files]
+    for column in ("a", "b"):
+        ranges = [(pc.min(t[column]).as_py(), pc.max(t[column]).as_py()) for t in held]
+        counts = Counter(value for t in held for value in t[column].to_pylist() if value is not None)
+        for value, count in counts.items():
+            skipped = sum(low is None or not low <= value <= high for low, high in ranges)
+            assert count > len(rows) / 5 or skipped >= 4, (column, value, count, skipped)
+    unread = unread_files(spark, [f"{scratch}/lake", f"{scratch}/clustered0", f"{scratch}/clustered1"], ["year"]).collect()
+    sizes = Counter()
+    for row in unread:
+        assert "clustered1" not in row.file and os.path.getsize(row.file.removeprefix("file:")) == row.size_bytes
+        sizes[row.year] += row.n_rows
+    assert sizes == {"2023": 2 * 1020, "2024": 2 * 5}
+
+
+def test_declared_tables_keep_comments_and_tags(spark, scratch):
+    spec = table_from_rows(
+        {"flow": "demo", "target_table": "t", "partitions": "year", "description": "It's a \\ test", "tags": "erp daily"},
+        [{"position": 1, "source_name": "A", "new_name": "a", "data_type": "integer", "description": "first 'one'"},
+         {"position": 2, "source_name": "B", "new_name": "b", "data_type": "date"}])
+    name = Catalog(spark, f"{scratch}/catalog").lake("t")
+    tables.create_lake_table(spark, name, spec, f"{scratch}/lake")
+    assert spark.catalog.getTable(name).description == "It's a \\ test"
+    assert {c.name: c.description for c in spark.catalog.listColumns(name)} == {"a": "first 'one'", "b": None, "year": None}
+    properties = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert properties["tags"] == "erp,daily" and properties["tag.erp"] == properties["tag.daily"] == "true"
