@@ -18,6 +18,7 @@ from rawlake.plans.sinks import read_lake
 from rawlake.sources import storage
 from rawlake.sources.landing import land_raw
 from rawlake.streaming.ingest import BATCH, running_null_counts, start_ingest, stream_lines, write_batch
+from rawlake.streaming.timeouts import current_timeouts, start_timeouts
 
 # Micro-batches a stream job splits the files present into, to show files
 # arriving a few at a time whatever the data size.
@@ -117,6 +118,17 @@ def stream_shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("shipment", "n_events", F.col("latest.at").alias("last_at"), "latest.status"))
 
 
+def shipment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments that stay without a next event for over 30 days, current after every batch of files."""
+    erp = ErpData(spark, data_dir)
+    spec, raw, run = erp.spec("movements"), erp.raw_location("movements"), erp.run_folder("shipment-timeouts")
+    ends = F.lower(F.trim("status")).isin("delivered", "returned").alias("ends")
+    events = convert_lines(stream_lines(spark, spec, raw, _files_per_batch(spark, raw)), spec)
+    start_timeouts(events.select(F.col("shipment").alias("key"), "at", ends), f"{run}/report",
+                   f"{run}/checkpoints/timeouts").awaitTermination()
+    return current_timeouts(spark, f"{run}/report").withColumnRenamed("key", "shipment")
+
+
 def restart_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ledger stream after its first batches, land more files, restart.
 
@@ -177,3 +189,12 @@ SELECT shipment, n_events, last_at, status FROM (
   FROM ({STREAMED_MOVEMENTS_SQL}) WHERE shipment IS NOT NULL AND event_id IS NOT NULL)
 WHERE place = 1
 """
+
+# Expected-result SQL: waits of over 30 days between a shipment's events, and since its last one.
+SHIPMENT_TIMEOUTS_SQL = f"""
+SELECT shipment, "at" AS last_at, next_at
+FROM (SELECT *, lead("at") OVER (PARTITION BY shipment ORDER BY "at") AS next_at, max("at") OVER () AS now
+      FROM (SELECT shipment, "at", bool_or(coalesce(lower(trim(status, ' ')) IN ('delivered', 'returned'), false)) AS ends
+            FROM ({STREAMED_MOVEMENTS_SQL}) WHERE shipment IS NOT NULL AND "at" IS NOT NULL GROUP BY ALL))
+WHERE NOT ends AND coalesce(next_at, now) > "at" + INTERVAL 30 DAY
+"""
