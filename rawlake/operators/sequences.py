@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rare_sequences(events: DataFrame, key: str, value: str, order, longest: int = 3, share: float = 0.01) -> DataFrame:
+def rare_sequences(events: DataFrame, key: str, value: str, order, longest: int = 3, below: float = 0.5) -> DataFrame:
     """The rarest sequences of 2 to ``longest`` consecutive values, and the keys that have them.
 
-    Of each length, the sequences that the fewest keys have are rare, as many as
-    ``share`` of the keys with that length have between them. One row per key
-    and rare sequence: the key, sequence (array) and n_keys (how many have it).
+    A sequence is rare if fewer keys have it than ``below`` times the average of
+    all sequences of its length that occur. One row per key and rare sequence:
+    the key, sequence (array) and n_keys (how many have it).
     A longer sequence is reported only if none of its parts is rare, so each row
     shows the shortest order that is unusual. Values that repeat
     the one before them, and rows without key or value, are left out. A key's
@@ -27,13 +27,8 @@ def rare_sequences(events: DataFrame, key: str, value: str, order, longest: int
     whole = F.filter(ends, lambda run: ~F.exists(run, lambda v: v.isNull()))
     held = runs.select(key, F.explode(whole).alias("sequence")).distinct()
     counts = held.groupBy("sequence").agg(F.count(F.lit(1)).alias("n_keys"))
-    keys = held.groupBy(key).agg(F.max(F.size("sequence")).alias("size")).groupBy("size").count()
-    # One row per length; a key that has long sequences has short ones too.
-    enough = {size: sum(row["count"] for row in keys.collect() if row["size"] >= size) * share for size in range(2, longest + 1)}
-    most = F.element_at(F.create_map(*[F.lit(x) for item in enough.items() for x in item]), F.size("sequence"))
-    # Sequences that equally many keys have are rare together or not at all.
-    upto = F.sum("n_keys").over(Window.partitionBy(F.size("sequence")).orderBy("n_keys"))
-    found = counts.withColumn("upto", upto).where(F.col("upto") <= most).drop("upto")
+    usual = F.avg("n_keys").over(Window.partitionBy(F.size("sequence")))
+    found = counts.withColumn("usual", usual).where(F.col("n_keys") < below * F.col("usual")).drop("usual")
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.size("sequence") - 1), lambda size: F.transform(
         F.sequence(F.lit(1), F.size("sequence") - size + 1), lambda start: F.slice("sequence", start, size))))
     parts = found.where(F.size("sequence") > 2).select("sequence", F.explode(inner).alias("part"))

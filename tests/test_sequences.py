@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -12,7 +13,7 @@ from rawlake.streaming.timeouts import current_timeouts, start_timeouts
 
 @pytest.mark.parametrize("longest", [2, 4])
 def test_rare_orders(spark, longest):
-    chance, share = random.Random(1), 0.1
+    chance = random.Random(1)
     events = [(key, at, chance.choices(["a", "b", "c", "d", None], [9, 9, 5, 1, 1])[0])
               for key in [*range(80), None] for at in range(chance.randint(0, 6))]
     held = {}
@@ -21,13 +22,12 @@ def test_rare_orders(spark, longest):
         path = [value for place, value in enumerate(values) if not place or value != values[place - 1]]
         held[key] = {tuple(path[i:i + size]) for size in range(2, longest + 1) for i in range(len(path) - size + 1)}
     counts = Counter(run for runs in held.values() for run in runs)
-    with_size = {size: sum(any(len(run) == size for run in runs) for runs in held.values()) for size in range(2, longest + 1)}
-    rare = {run for run, count in counts.items() if share * with_size[len(run)] >= sum(
-        other for one, other in counts.items() if len(one) == len(run) and other <= count)}
+    usual = {size: mean(count for run, count in counts.items() if len(run) == size) for size in range(2, longest + 1)}
+    rare = {run for run, count in counts.items() if count < 0.3 * usual[len(run)]}
     inner = lambda run: {run[i:i + size] for size in range(2, len(run)) for i in range(len(run) - size + 1)}
     expected = {(key, run, counts[run]) for key, runs in held.items() for run in runs & rare if not inner(run) & rare}
     frame = spark.createDataFrame(events, "key int, at int, value string")
-    found = rare_sequences(frame, "key", "value", ["at"], longest, share).collect()
+    found = rare_sequences(frame, "key", "value", ["at"], longest, 0.3).collect()
     assert expected and len(found) == len(expected)
     assert {(row.key, tuple(row.sequence), row.n_keys) for row in found} == expected
 
