@@ -100,13 +100,26 @@ def cast_char(c, length: int) -> Column:
     return F.rpad(_col(c), length, " ")
 
 
+def whole_json(text: Column, kind: str, end: tuple[str, str]) -> Column:
+    """``text`` as one JSON value of type ``kind``; NULL if it is none, or more than one.
+
+    Spark's parser ignores what follows a value. So the text is read as the
+    first of two elements, and the second is a mark that no text can hold, since
+    it follows from the text's hash. ``end`` is what encloses the mark in a
+    value of the same type.
+    """
+    mark = F.concat(F.lit(end[0]), F.xxhash64(text).cast("string"), F.lit(end[1]))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), f"array<{kind}>",
+                       {"allowSingleQuotes": "false"})
+    # As the variable of a lambda, the parsed value is computed once.
+    read = F.transform(F.array(both), lambda v: F.when((F.size(v) == 2) & (F.to_json(F.get(v, 1)) == mark), F.get(v, 0)))
+    return F.get(read, 0)
+
+
 def parse_array(c) -> Column:
     """JSON array text to ``array<string>``; an empty array or non-array is NULL."""
-    # Inside an object, text behind the array is an error instead of ignored.
-    held = F.from_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")), "struct<v:array<string>>",
-                       {"allowSingleQuotes": "false"})
-    arr = F.when(_col(c).rlike(r"^\s*\["), held["v"])
-    return F.when(F.size(arr) > 0, arr)
+    arr = whole_json(_col(c), "array<string>", ('["', '"]'))
+    return F.get(F.filter(F.array(arr), lambda a: F.size(a) > 0), 0)
 
 
 def cast_array(arr, length: int, kind: str = "varchar") -> Column:

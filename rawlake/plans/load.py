@@ -23,7 +23,7 @@ from rawlake.functions.convert import LoadOptions
 from rawlake.operators.shape import clean_raw, filter_where, project_lake
 from rawlake.plans.sinks import append_lake, overwrite_lake
 from rawlake.sources import storage
-from rawlake.sources.fields import delimited_fields, json_fields, non_blank
+from rawlake.sources.fields import delimited_fields, json_object, keyed_fields, non_blank
 from rawlake.sources.text import partition_folder, scan_lines, with_row_numbers
 from rawlake.spec import FlowSpec, MappingError, TableSpec, partition_prefix
 
@@ -44,8 +44,9 @@ def raw_fields(lines: DataFrame, table: TableSpec) -> DataFrame:
     """
     keep = [c for c in ("file_path", "file_name", "line", "row_num") if c in lines.columns]
     if table.is_json:
-        lines = lines.where(non_blank(F.col("line")))
-        fields = json_fields(F.col("line"), table.raw_columns)
+        # Each line is parsed once, whatever the number of keys.
+        lines = lines.where(non_blank(F.col("line"))).withColumn("_object", json_object(F.col("line")))
+        fields = keyed_fields(F.col("_object"), table.raw_columns)
     else:
         fields = delimited_fields(F.col("line"), len(table.raw_columns), table.field_delimiter)
     return lines.select(*keep, *fields, *[F.col(p) for p in table.partitions])

@@ -52,23 +52,26 @@ def create_raw_table(spark: SparkSession, name: str, table: TableSpec, location:
     columns = ", ".join(["`value` STRING"] + [f"`{p}` STRING" for p in table.partitions])
     spark.sql(f"CREATE TABLE {_ident(lines)} ({columns}) USING text "
               f"{_partition_clause(table)} LOCATION {_quote(location)}")
+    source = _ident(lines)
     if table.is_json:
-        parsed = ("from_json(concat('{\"line\":', value, '}'), 'struct<line:map<string,string>>', "
-                  "map('allowSingleQuotes', 'false')).line")
-        fields = [f"get(map_values(map_filter({parsed}, (k, v) -> lower(k) = {_quote(c)})), 0)"
+        # As in sources.fields.json_object: the line must be all there is before a mark made of its hash.
+        mark = """concat('{"end":"', xxhash64(value), '"}')"""
+        parsed = (f"from_json(concat('[', value, ',', {mark}, ']'), 'array<map<string,string>>', "
+                  "map('allowSingleQuotes', 'false'))")
+        read = f"filter(array({parsed}), v -> size(v) = 2 AND to_json(get(v, 1)) = {mark})"
+        source = f"(SELECT *, get(get({read}, 0), 0) AS _object FROM {source} WHERE trim(value) <> '')"
+        fields = [f"get(map_values(map_filter(_object, (k, v) -> lower(k) = {_quote(c)})), 0)"
                   for c in table.raw_columns]
-        where = " WHERE trim(value) <> ''"
     else:
         pattern = "".join(f"[{ch}]" if ch not in "]\\^" else f"\\{ch}"
                           for ch in table.field_delimiter)
         cut = f"split(value, {_quote(pattern)}, -1)"
         fields = [f"nullif(get({cut}, {i}), {_quote(NULL_FIELD)})"
                   for i in range(len(table.raw_columns))]
-        where = ""
     select = ", ".join(f"{e} AS `{c}`" for e, c in zip(fields, table.raw_columns))
     parts = "".join(f", `{p}`" for p in table.partitions)
     spark.sql(f"CREATE VIEW {_ident(name)} AS SELECT {select}{parts} "
-              f"FROM {_ident(lines)}{where}")
+              f"FROM {source}")
 
 
 def _sql_type(t: T.DataType) -> str:

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rawlake.functions.convert import whole_json
+
 NULL_FIELD = "\\N"
 
 
@@ -56,17 +58,19 @@ def rejoin_text_field(raw: DataFrame, text: int, delimiter: str, follows: Callab
                                for name, value in found.items()}).drop("parts", "taken")
 
 
+def json_object(line: Column) -> Column:
+    """A line that is exactly one JSON object as a map of texts; NULL for any other line."""
+    return whole_json(line, "map<string,string>", ('{"end":"', '"}'))
+
+
+def keyed_fields(parsed: Column, keys) -> list[Column]:
+    """One string column per key (lower-case names) of a ``json_object``, matched in any case."""
+    return [F.get(F.map_values(F.map_filter(parsed, _key_is(key.lower()))), 0).alias(key.lower()) for key in keys]
+
+
 def json_fields(line: Column, keys) -> list[Column]:
-    """One string column per key (lower-case names), matched in any case."""
-    # Inside another object, anything behind the line's own object is an error.
-    parsed = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")),
-                         "struct<line:map<string,string>>", {"allowSingleQuotes": "false"})["line"]
-    out = []
-    for key in keys:
-        wanted = key.lower()
-        values = F.map_values(F.map_filter(parsed, _key_is(wanted)))
-        out.append(F.get(values, 0).alias(wanted))
-    return out
+    """One string column per key of a JSON line; with many keys, parse once with ``json_object``."""
+    return keyed_fields(json_object(line), keys)
 
 
 def _key_is(wanted: str):

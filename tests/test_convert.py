@@ -58,6 +58,9 @@ VECTORS = [
     (lambda c: cv.parse_date(c, "YYYYMMdd"), "+120240105", None),
     (lambda c: cv.parse_date(c, "YYYYMMdd"), "-20240105", None),
     (cv.parse_array, '["a"] x', None),
+    (cv.parse_array, '["a"],"x":1', None),
+    (cv.parse_array, '["a"],["b"]', None),
+    (cv.parse_array, '["a"]],[["b"]', None),
     (cv.parse_array, "['a']", None),
     (cv.parse_array, '["a", null]', ["a", None]),
     (lambda c: cv.parse_timestamp(c, "YYYYMMdd HH.mm.ss"), "2024-01-05T10:00:00", None),

@@ -6,9 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rawlake.plans.provision import Catalog
+from rawlake.plans.tables import create_raw_table
 from rawlake.sources.fields import delimited_fields, json_fields, rejoin_text_field
 from rawlake.sources.landing import land_raw
 from rawlake.sources.text import scan_lines, with_row_numbers
+from rawlake.spec import table_from_rows
 
 # Made-up raw lines with odd content: blanks, '\N', quotes, Unicode, a lone '|'.
 ODD_LINES = ["H1|H2|H3", "1|\"a|b\"|x", "", "2|\\N|", "3", "naïve|倉庫|Ωmega|extra", "  ", "|"]
@@ -143,12 +146,21 @@ def test_a_used_file_name_is_not_replaced(spark, scratch):
     assert [row.value for row in spark.read.text(f"{scratch}/a.csv.gz").collect()] == ["first"]
 
 
-def test_a_line_must_be_one_json_object(spark):
-    lines = ['{"ID": 1, "tags": ["a"]}', "{'id': 1}", '{"id":1} junk', '{"id":1}{"id":2}', "[1]", "", '  {"id":"x"} ']
+def test_a_line_must_be_one_json_object(spark, scratch):
+    lines = ['{"ID": 1, "tags": ["a"]}', "{'id': 1}", '{"id":1} junk', '{"id":1}{"id":2}', "[1]", "", '  {"id":"x"} ',
+             '{"id":1}}', '{"id":1},"z":2', '5,"line":{"id":7}', '{"id":1},{"id":2}', '{"id":1}],[{"id":2}',
+             '{"id":1},{"end":"0"}', "null", ",", '{"id":"{}"}']
     frame = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
     got = frame.select("n", *json_fields(F.col("line"), ["id", "tags"])).orderBy("n").collect()
-    assert [row.id for row in got] == ["1", None, None, None, None, None, "x"]
+    expected = ["1", None, None, None, None, None, "x", *[None] * 8, "{}"]
+    assert [row.id for row in got] == expected
     assert got[0].tags == '["a"]'
+    spec = table_from_rows({"flow": "demo", "target_table": "t", "source_format": "json", "partitions": ""},
+                           [{"position": 1, "source_name": "id", "new_name": "id", "data_type": "varchar"}])
+    land_raw(frame.select(F.lit("a.json").alias("file_name"), F.col("n").alias("line_no"), "line"), f"{scratch}/raw")
+    name = Catalog(spark, f"{scratch}/catalog").raw("t")
+    create_raw_table(spark, name, spec, f"{scratch}/raw")
+    assert [row.id for row in spark.table(name).collect()] == [value for line, value in zip(lines, expected) if line]
 
 
 def test_text_fields_that_hold_the_delimiter_are_realigned(spark):
