@@ -61,7 +61,7 @@ def load_flow_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _interrupted_load(spark: SparkSession, run: FlowRun, table: TableSpec) -> bool:
-    """Load ``table`` and cancel the load once a task is writing; False if it got through all the same."""
+    """Load ``table`` and cancel the load once it has begun to write; False if it got through all the same."""
     group = f"interrupted-{uuid.uuid4().hex[:8]}"
     errors = []
 
@@ -72,14 +72,19 @@ def _interrupted_load(spark: SparkSession, run: FlowRun, table: TableSpec) -> bo
         except Exception as exc:  # the cancellation surfaces here
             errors.append(exc)
 
+    # This folder is there from the write's start until it is committed.
+    unfinished = f"{run.lake_location(table)}/_temporary"
     worker = threading.Thread(target=work)
     worker.start()
-    # Tasks write below this folder until the whole write is committed.
-    unfinished = f"{run.lake_location(table)}/_temporary"
-    while worker.is_alive() and not storage.file_listing(spark, unfinished):
-        time.sleep(0.001)
-    spark.sparkContext.cancelJobGroup(group)
-    worker.join()
+    try:
+        while worker.is_alive():
+            # The write's job may start a little later than its folder appears, so this is repeated.
+            if storage.exists(spark, unfinished):
+                spark.sparkContext.cancelJobGroup(group)
+            time.sleep(0.001)
+    finally:
+        spark.sparkContext.cancelJobGroup(group)
+        worker.join()
     if errors and "cancel" not in str(errors[0]).lower():
         raise errors[0]
     return bool(errors)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from rawlake.functions.convert import LoadOptions
 from rawlake.sources import storage
 from rawlake.sources.fields import NULL_FIELD
+from rawlake.sources.text import file_name
 from rawlake.spec import MappingError, TableSpec, partition_prefix, partition_width
 
 LINES_SUFFIX = "_lines"
@@ -171,7 +172,7 @@ def raw_table_lines(spark: SparkSession, name: str, table: TableSpec, prefix=())
     for k, v in prefix:
         df = df.where(F.col(k) == v)
     return df.select(F.col("_metadata.file_path").alias("file_path"),
-                     F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+                     file_name(),
                      F.col("value").alias("line"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      *[F.col(p) for p in table.partitions])

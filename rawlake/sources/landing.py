@@ -10,8 +10,9 @@ sorted by line number there, and streamed to the file batch by batch; no file
 is ever held whole in memory. Each file is written under a temporary name and
 renamed when complete, so a retried or speculative task replaces a file
 atomically instead of leaving a partial one. Copies of a line (same file, line
-number and text) are written once; two texts with one line number, or a file
-name that an earlier delivery has used for other content, fail the job.
+number and text) are written once. A text with a line break, two texts with one
+line number, or a file name that an earlier delivery has used for other content
+fail the job.
 """
 
 from __future__ import annotations
@@ -106,6 +107,8 @@ def _writer(location: str, partitions: list[str], hive: bool):
                     continue
                 if state["last"] and line_no == state["last"][0]:
                     raise ValueError(f"{state['final']} has two texts for line {line_no}")
+                if line and ("\n" in line or "\r" in line):
+                    raise ValueError(f"line {line_no} of {state['final']} holds a line break and would be read as two")
                 data = (line if line is not None else "").encode("utf-8") + b"\n"
                 state["stream"].write(data)
                 state["lines"] += 1

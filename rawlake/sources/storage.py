@@ -29,6 +29,11 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return fs.exists(jpath)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, jpath = _fs_path(spark, path)
     out = fs.create(jpath, True)

@@ -45,8 +45,11 @@ def _empty(spark: SparkSession, partitions) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+def file_name() -> Column:
+    """The name of the file that a row was read from; Spark gives it in URL encoding."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(name, F.lit("%")), decoded).otherwise(name).alias("file_name")
 
 
 def scan_lines(spark: SparkSession, location: str, partitions=(), hive: bool = True,
@@ -62,7 +65,7 @@ def scan_lines(spark: SparkSession, location: str, partitions=(), hive: bool = T
     if not storage.has_data_files(spark, folder):
         return _empty(spark, partitions)
     meta = [F.col("_metadata.file_path").alias("file_path"),
-            _file_name(F.col("_metadata.file_path")).alias("file_name"),
+            file_name(),
             F.col("value").alias("line"),
             F.col("_metadata.file_block_start").alias("_block")]
     if hive:

@@ -25,6 +25,7 @@ from rawlake.operators.checks import check_not_null
 from rawlake.plans.load import convert_lines
 from rawlake.plans.sinks import overwrite_lake, read_lake
 from rawlake.sources import storage
+from rawlake.sources.text import file_name
 from rawlake.spec import TableSpec
 
 BATCH = "batch"
@@ -38,7 +39,7 @@ def stream_lines(spark: SparkSession, table: TableSpec, raw_location: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     meta = [F.col("_metadata.file_path").alias("file_path"),
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+            file_name(),
             F.col("value").alias("line"),
             F.col("_metadata.file_block_start").alias("_block")]
     if table.is_hive or not table.partitions:

@@ -172,3 +172,20 @@ def test_text_fields_that_hold_the_delimiter_are_realigned(spark):
         ("a", "text", "0", "x", False), ("a", "te|xt", "1", "1", True), ("a", "te|x|t", None, "t", True),
         ("a", "no flag", "here", None, False), ("a", None, None, None, False), ("", None, None, None, False),
         ("a", "", "0", None, False), ("a", "b|c", "0", "0", True)]
+
+
+def test_file_names_are_read_as_they_were_landed(spark, scratch):
+    names = ["a b.csv", "ü%20+x.csv", "c#1.csv.gz"]
+    lines = spark.createDataFrame([("2024", name, n, name) for name in names for n in (1, 2)],
+                                  "year string, file_name string, line_no long, line string")
+    land_raw(lines, scratch, ("year",))
+    found = with_row_numbers(scan_lines(spark, scratch, ("year",))).select("year", "file_name", "row_num", "line")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lines.collect()))
+
+
+@pytest.mark.parametrize("text", ["a\rb", "a\n", "\r"])
+def test_a_line_with_a_line_break_is_refused(spark, scratch, text):
+    lines = spark.createDataFrame([("a.csv", 1, text)], "file_name string, line_no long, line string")
+    with pytest.raises(Exception, match="line 1 of .*a.csv holds a line break"):
+        land_raw(lines, scratch)
+    assert not [name for name in os.listdir(scratch) if not name.startswith(".")]
