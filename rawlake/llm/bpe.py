@@ -28,6 +28,10 @@ UNSETTLED = re.compile(
     r"[\u0530-\u058f\u0880-\u08ff\u0c00-\u0cff\u2070-\u209f\ua7ce-\uabff"
     r"\U00010000-\U0001efff\U00020000-\U0010ffff]")
 
+# The fast merger fails on white space of about a million characters in a row.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_RUN}}}")
+
 
 def read_vocabulary(path: str) -> str:
     """The vocabulary file's text, read where the job is planned and sent to the tasks."""
@@ -65,7 +69,8 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without added begin or end tokens."""
-        if UNSETTLED.search(text) or self.special_pattern.search(text):
+        if (UNSETTLED.search(text) or self.special_pattern.search(text)
+                or len(text) >= LONG_RUN and LONG_SPACE.search(text)):
             return self.library.encode(text, add_special_tokens=False).ids
         return self.merger.encode_ordinary(text)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawlake.llm.batches import rows
-from rawlake.llm.bpe import (PRE_TOKEN, UNSETTLED, Vocabulary, default_vocabulary_path,
+from rawlake.llm.bpe import (LONG_RUN, PRE_TOKEN, UNSETTLED, Vocabulary, default_vocabulary_path,
                              read_vocabulary, vocabulary)
 
 SPLIT = regex.compile(PRE_TOKEN)
@@ -35,7 +35,7 @@ class PreTokenCounts(dict):
         self.words, self.whole = words, whole
 
     def __missing__(self, piece: str) -> int:
-        count = len(self.words.merger.encode_ordinary(piece))
+        count = len(self.words.encode(piece) if len(piece) >= LONG_RUN else self.words.merger.encode_ordinary(piece))
         if len(piece) <= self.LONGEST:
             if len(self) >= self.LIMIT:
                 self.clear()
