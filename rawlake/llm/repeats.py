@@ -3,7 +3,7 @@
 A suffix array of all texts would not fit anywhere, so texts first agree on
 places to compare. Every string of the minimum length keeps the short byte
 sequence with the smallest hash in it as an anchor; equal strings share one.
-Around an anchor lies its context, which holds all strings that have it.
+Around an anchor lies its context: the neighbouring strings that have it.
 
 One shuffle brings equal anchors together. Equal contexts are repeats as they
 are. Only different contexts of one anchor need their text: they go through a
@@ -68,46 +68,63 @@ def _over_runs(values: np.ndarray, size: int, pick) -> np.ndarray:
 
 
 def anchored_contexts(text: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(anchor hash, context hash, anchor place, context size) of a text's anchors.
+    """(anchor hash, context hash, start, anchor's place in it, size) of a text's contexts.
 
-    The context hash covers the anchor's place in its context. So two anchors of
-    a short text, whose contexts are both all of it, are not taken for repeats.
+    A string's anchor is the first of its sequences with the smallest hash.
+    Neighbouring strings with one anchor form its context, so each string is in
+    exactly one, and a context never holds a string twice.
     """
     if len(text) < length:
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
     window = length - gram + 1
-    starts = np.arange(len(data) - gram + 1)
-    hashes = SpanHashes(data, 0x9E3779B97F4A7C15).of(starts, starts + gram)
-    # A sequence is an anchor if it is the smallest of a window that holds it:
-    # then it is no larger than the largest of those windows' minima.
-    least = np.zeros(len(hashes) + window - 1, np.uint64)
-    least[window - 1:len(hashes)] = _over_runs(hashes, window, np.minimum)
-    places = np.flatnonzero(hashes <= _over_runs(least, window, np.maximum))
-    begins = np.maximum(places - (length - gram), 0)
-    ends = np.minimum(places + length, len(data))
-    contexts = SpanHashes(data, 0xD6E8FEB86659FD93).of(begins, ends)
-    contexts += (places - begins).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes[places], contexts, places, ends - begins
+    grams = np.arange(len(data) - gram + 1)
+    hashes = SpanHashes(data, 0x9E3779B97F4A7C15).of(grams, grams + gram)
+    least = _over_runs(hashes, window, np.minimum)
+    # Strings in a row with the same smallest hash: first, last, and the hash.
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    last = np.r_[first[1:], len(least)] - 1
+    smallest = least[first]
+    # Where these hashes are: a sequence is the smallest of a window that holds
+    # it if it is no larger than the largest of those windows' minima.
+    padded = np.zeros(len(hashes) + window - 1, np.uint64)
+    padded[window - 1:len(hashes)] = least
+    places = np.flatnonzero(hashes <= _over_runs(padded, window, np.maximum))
+    kinds, kind = np.unique(hashes[places], return_inverse=True)
+    ordered, step = np.sort(kind * (len(data) + 1) + places), len(data) + 1
+    kind = np.searchsorted(kinds, smallest) * step
+    # A hash that occurs again and again has several anchors in a row of strings.
+    low, high = np.searchsorted(ordered, kind + first), np.searchsorted(ordered, kind + last)
+    row = np.repeat(np.arange(len(first)), high - low + 1)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
+    anchors = ordered[low[row] + number] % step
+    starts = np.where(number == 0, first[row], np.r_[0, anchors[:-1] + 1])
+    ends = np.minimum(anchors, last[row]) + length
+    contexts = SpanHashes(data, 0xD6E8FEB86659FD93).of(starts, ends)
+    return smallest[row], contexts, starts, anchors - starts, ends - starts
+
+
+# What identifies a document: rows that share an id but not their text are two.
+DOCUMENT = ("id", "version")
 
 
 def _places(docs: DataFrame, length: int) -> DataFrame:
-    """All anchors of all texts: gram, context (hashes), id, place, size (of the context)."""
+    """All contexts of all texts: gram, context (hashes), id, version, start, place (of the anchor in it), size."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "context", "id", "place", "size"]
+        names = ["gram", "context", *DOCUMENT, "start", "place", "size"]
         held, count = [], 0
 
         def flush():
-            grams, contexts, ids, places, sizes = (np.concatenate(part) for part in zip(*held))
+            grams, contexts, ids, versions, starts, places, sizes = (np.concatenate(part) for part in zip(*held))
             return pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(ids),
-                 pa.array(places), pa.array(sizes.astype(np.int32))], names)
+                [pa.array(grams.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(ids), pa.array(versions),
+                 pa.array(starts), pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32))], names)
 
         for batch in batches:
-            for doc, text in rows(batch, "id", "text"):
-                grams, contexts, places, sizes = anchored_contexts(text, length, GRAM)
-                held.append((grams, contexts, np.full(len(grams), doc, np.int64), places, sizes))
+            for *document, text in rows(batch, *DOCUMENT, "text"):
+                grams, contexts, *where = anchored_contexts(text, length, GRAM)
+                held.append((grams, contexts, *(np.full(len(grams), part, np.int64) for part in document), *where))
                 count += len(grams)
                 if count >= ROWS_PER_BATCH:
                     yield flush()
@@ -115,7 +132,7 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.mapInArrow(find, "gram long, context long, id long, place long, size int")
+    return docs.mapInArrow(find, "gram long, context long, id long, version long, start long, place int, size int")
 
 
 def _met(places: DataFrame, most: int) -> DataFrame:
@@ -126,7 +143,8 @@ def _met(places: DataFrame, most: int) -> DataFrame:
     those are more than ``most``, one of them is marked ``crowded``. Anchors that
     occur once are gone. Of one anchor, at most one place is held back.
     """
-    names = ["gram", "context", "id", "place", "size"]
+    names = ["gram", "context", *DOCUMENT, "start", "place", "size"]
+    kept = [name for name in names if name != "context"]
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone = {name: np.zeros(0, np.int64) for name in names}
@@ -134,19 +152,22 @@ def _met(places: DataFrame, most: int) -> DataFrame:
 
         def out(table: dict, chosen: np.ndarray, seen: bool, crowded: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [*(pa.array(table[name][chosen]) for name in ("gram", "id", "place", "size")),
-                 pa.array(np.full(int(chosen.sum()), seen)), pa.array(crowded[chosen])],
-                ["gram", "id", "place", "size", "seen", "crowded"])
+                [*(pa.array(table[name][chosen]) for name in kept),
+                 pa.array(np.full(int(chosen.sum()), seen)), pa.array(crowded[chosen])], [*kept, "seen", "crowded"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = {name: batch.column(name).to_numpy().astype(np.int64) for name in names}
-            pair = np.stack([table["gram"], table["context"]])
-            before = np.concatenate([pair[:, :1] if last is None else last, pair[:, :-1]], axis=1)
-            new = (pair != before).any(axis=0)
-            new[0] |= last is None
-            last = pair[:, -1:]
+            key = np.stack([table[name] for name in names[:5]])
+            before = np.concatenate([key[:, :1] if last is None else last, key[:, :-1]], axis=1)
+            changed = key != before
+            changed[:, 0] |= last is None
+            last = key[:, -1:]
+            # Equal rows of the table count once.
+            once = changed.any(axis=0)
+            table = {name: column[once] for name, column in table.items()}
+            new = changed[:2, once].any(axis=0)
             yield out(table, ~new, True, np.zeros(len(new), bool))
             firsts = {name: np.concatenate([alone[name], table[name][new]]) for name in names}
             grams = firsts["gram"]
@@ -163,8 +184,8 @@ def _met(places: DataFrame, most: int) -> DataFrame:
             gram, given = grams[-1], int(number[-1]) + 1 if chosen[-1] else 0
             alone = {name: column[len(grams) - (not chosen[-1]):] for name, column in firsts.items()}
 
-    return (places.repartition("gram").sortWithinPartitions("gram", "context", "id", "place")
-            .mapInArrow(meet, "gram long, id long, place long, size long, seen boolean, crowded boolean"))
+    return (places.repartition("gram").sortWithinPartitions("gram", "context", *DOCUMENT, "start")
+            .mapInArrow(meet, ", ".join([*(f"{name} long" for name in kept), "seen boolean, crowded boolean"])))
 
 
 def _shared(ordered: np.ndarray) -> np.ndarray:
@@ -247,11 +268,11 @@ def groups_by_prefix(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return order, np.cumsum(split)
 
 
-def repeated_strings(texts: list[bytes], ids: np.ndarray, starts: np.ndarray,
+def repeated_strings(texts: list[bytes], docs: np.ndarray, starts: np.ndarray,
                      length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(id, start) of each string of ``length`` bytes that starts earlier in another place.
+    """(document, start) of each string of ``length`` bytes that starts earlier in another place.
 
-    ``texts`` are parts of documents; ids and starts tell where they are from.
+    ``texts`` are parts of documents; ``docs`` (numbers in order) and starts tell where they are from.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -262,7 +283,7 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, starts: np.ndarray,
     order, groups = order[whole], groups[whole]
     several = _shared(groups)
     order, groups = order[several], groups[several]
-    doc, start = ids[owner[order]], starts[owner[order]] + inside[order]
+    doc, start = docs[owner[order]], starts[owner[order]] + inside[order]
     ranked = np.lexsort((start, doc, groups))
     doc, start, groups = doc[ranked], start[ranked], groups[ranked]
     begins = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]][:len(groups)])
@@ -272,35 +293,39 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, starts: np.ndarray,
 
 
 def _compared(contexts: DataFrame, length: int) -> DataFrame:
-    """Repeats among different contexts of one anchor, as (id, start, end)."""
+    """Repeats among different contexts of one anchor, as (id, version, start, end)."""
 
-    def found(texts: list, ids: list, starts: list) -> pa.RecordBatch:
-        doc, start = repeated_strings(texts, np.array(ids, np.int64), np.array(starts, np.int64), length)
+    def found(texts: list, documents: list, starts: list) -> pa.RecordBatch:
+        known = np.array(documents, np.int64).reshape(-1, 2)
+        known, docs = np.unique(known, axis=0, return_inverse=True)
+        doc, start = repeated_strings(texts, docs.reshape(-1), np.array(starts, np.int64), length)
         ranked = np.lexsort((start, doc))
         doc, start = doc[ranked], start[ranked]
         # Overlapping strings of a document leave as one span.
         begins = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length)][:len(doc)])
         ends = np.r_[begins[1:], len(doc)][:len(begins)] - 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[begins]), pa.array(start[begins]), pa.array(start[ends] + length)], ["id", "start", "end"])
+            [*(pa.array(part) for part in known[doc[begins]].T), pa.array(start[begins]), pa.array(start[ends] + length)],
+            [*DOCUMENT, "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, ids, starts, size = [], [], [], 0
-        for group in _by_gram(row for batch in batches for row in rows(batch, "gram", "id", "start", "text", "place")):
-            parts = shared_parts([row[3] for row in group], [row[4] for row in group], length)
+        texts, documents, starts, size = [], [], [], 0
+        names = ("gram", *DOCUMENT, "start", "text", "place")
+        for group in _by_gram(row for batch in batches for row in rows(batch, *names)):
+            parts = shared_parts([row[4] for row in group], [row[5] for row in group], length)
             for number, start, end in parts:
-                texts.append(group[number][3][start:end])
-                ids.append(group[number][1])
-                starts.append(group[number][2] + start)
+                texts.append(group[number][4][start:end])
+                documents.append(group[number][1:3])
+                starts.append(group[number][3] + start)
                 size += len(texts[-1])
             if size >= CHUNK_BYTES:
-                yield found(texts, ids, starts)
-                texts, ids, starts, size = [], [], [], 0
+                yield found(texts, documents, starts)
+                texts, documents, starts, size = [], [], [], 0
         if texts:
-            yield found(texts, ids, starts)
+            yield found(texts, documents, starts)
 
     return (contexts.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(compare, "id long, start long, end long"))
+            .mapInArrow(compare, "id long, version long, start long, end long"))
 
 
 def _by_gram(found: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -315,20 +340,20 @@ def _by_gram(found: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 
 def _grouped(contexts: DataFrame, length: int) -> DataFrame:
-    """Repeats among different contexts of one anchor, as (id, start, end), for any number of contexts.
+    """Repeats among different contexts of one anchor, as (id, version, start, end), for any number of contexts.
 
     Strings are equal if two 64-bit hashes are. Only the first and last place of
     each string are gathered, so no task holds an anchor's contexts.
     """
     string = F.substring("text", F.col("at") + 1, F.lit(length))
     strings = (contexts.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)))
-               .select("gram", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("check"),
-                       F.struct("id", (F.col("start") + F.col("at")).alias("start")).alias("found")))
-    keys = ["gram", "hash", "check"]
+               .select(F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("check"),
+                       F.struct(*DOCUMENT, (F.col("start") + F.col("at")).alias("start")).alias("found")))
+    keys = ["hash", "check"]
     repeated = saved(strings.groupBy(*keys).agg(F.min("found").alias("first"), F.max("found").alias("last"))
                      .where("first != last").drop("last"), "repeated-strings")
     return (strings.join(repeated, keys).where("found != first")
-            .select("found.id", "found.start", (F.col("found.start") + length).alias("end")))
+            .select("found.*", (F.col("found.start") + length).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
@@ -341,33 +366,39 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     (array of start and end byte, merged) and kept (the remaining bytes).
 
     Ids are integers. Null texts count as empty. Rows without an id are
-    returned whole and repeat nothing; rows with the same id count as one
-    document, so none of them is the other's repeat. Other columns are ignored.
+    returned whole and repeat nothing. Equal rows count as one document, so none
+    of them is the other's repeat; rows that share an id but not their text are
+    documents of their own, in a fixed order. Other columns are ignored.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    # Only ids that several texts share need more than the id to tell them apart.
+    content = F.xxhash64("text")
+    shared = saved(texts.groupBy("id").agg(F.min(content).alias("one"), F.max(content).alias("other")).where("one != other")
+                   .select(F.col("id").alias("shared")), "shared-ids")
+    texts = (texts.join(shared, F.col("id") == F.col("shared"), "left")
+             .select("id", F.when(F.isnotnull("shared"), content).otherwise(0).alias("version"), "text"))
     most = max(2, ANCHOR_BYTES // (2 * length - GRAM))
     met = saved(_met(_places(texts.where("id IS NOT NULL"), length), most), "anchors")
-    met = met.withColumn("start", F.greatest(F.col("place") - (length - GRAM), F.lit(0)))
 
     def contexts(firsts: DataFrame) -> DataFrame:
-        wanted = firsts.groupBy("id").agg(F.collect_list(F.struct("gram", "place", "start", "size")).alias("wanted"))
-        return (texts.join(wanted, "id").select("id", F.explode(F.transform("wanted", lambda w: F.struct(
-            w["gram"].alias("gram"), w["start"].alias("start"), (w["place"] - w["start"]).alias("place"),
+        wanted = firsts.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("gram", "place", "start", "size")).alias("wanted"))
+        return (texts.join(wanted, [*DOCUMENT]).select(*DOCUMENT, F.explode(F.transform("wanted", lambda w: F.struct(
+            w["gram"].alias("gram"), w["start"].alias("start"), w["place"].alias("place"),
             F.substring("text", w["start"].cast("int") + 1, w["size"].cast("int")).alias("text")))).alias("c"))
-            .select("id", "c.*"))
+            .select(*DOCUMENT, "c.*"))
 
     firsts = met.where("NOT seen")
-    found = met.where("seen").select("id", "start", (F.col("start") + F.col("size")).alias("end"))
+    found = met.where("seen").select(*DOCUMENT, "start", (F.col("start") + F.col("size")).alias("end"))
     crowded = saved(met.where("crowded").select("gram"), "crowded-anchors")
     if not crowded.isEmpty():
         many = saved(contexts(firsts.join(crowded, "gram", "left_semi")), "crowded-contexts")
         found = found.union(_grouped(many, length))
         firsts = firsts.join(crowded, "gram", "left_anti")
     found = found.union(_compared(contexts(firsts), length))
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("removed", T.ArrayType(T.StructType([
@@ -388,7 +419,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)),
                  pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
-    return (texts.join(spans, "id", "left").mapInArrow(cut, schema)
+    return (texts.join(spans, [*DOCUMENT], "left").drop("version").mapInArrow(cut, schema)
             .withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col))
 
 
