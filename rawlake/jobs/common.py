@@ -79,6 +79,11 @@ class ErpData:
             c if c.data_type in DECLARED_TYPES else replace(c, data_type=kinds.get(c.name, ""))
             for c in table.columns))
 
+    def keyed_columns(self, name: str, *columns: str) -> TableSpec:
+        """The mapping of a JSON source for jobs that read only some of its columns."""
+        table = self.flow().declared(name)
+        return replace(table, columns=tuple(c for c in table.columns if c.name in columns))
+
     def _fingerprint(self, name: str) -> str:
         text = storage.fingerprint(self.spark, f"{self.data_dir}/{name}.parquet")
         return hashlib.sha1(text.encode()).hexdigest()[:16]

@@ -121,7 +121,8 @@ def stream_shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments that stay without a next event for over 30 days, current after every batch of files."""
     erp = ErpData(spark, data_dir)
-    spec, raw, run = erp.spec("movements"), erp.raw_location("movements"), erp.run_folder("shipment-timeouts")
+    spec = erp.keyed_columns("movements", "shipment", "at", "status")
+    raw, run = erp.raw_location("movements"), erp.run_folder("shipment-timeouts")
     ends = F.lower(F.trim("status")).isin("delivered", "returned").alias("ends")
     events = convert_lines(stream_lines(spark, spec, raw, _files_per_batch(spark, raw)), spec)
     start_timeouts(events.select(F.col("shipment").alias("key"), "at", ends), f"{run}/report",
