@@ -350,8 +350,8 @@ def _grouped(contexts: DataFrame, length: int) -> DataFrame:
                .select(F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("check"),
                        F.struct(*DOCUMENT, (F.col("start") + F.col("at")).alias("start")).alias("found")))
     keys = ["hash", "check"]
-    repeated = saved(strings.groupBy(*keys).agg(F.min("found").alias("first"), F.max("found").alias("last"))
-                     .where("first != last").drop("last"), "repeated-strings")
+    repeated = (strings.groupBy(*keys).agg(F.min("found").alias("first"), F.max("found").alias("last"))
+                .where("first != last").drop("last"))
     return (strings.join(repeated, keys).where("found != first")
             .select("found.*", (F.col("found.start") + length).alias("end")))
 
@@ -381,11 +381,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     texts = (texts.join(shared, F.col("id") == F.col("shared"), "left")
              .select("id", F.when(F.isnotnull("shared"), content).otherwise(0).alias("version"), "text"))
     most = max(2, ANCHOR_BYTES // (2 * length - GRAM))
-    met = saved(_met(_places(texts.where("id IS NOT NULL"), length), most), "anchors")
+    # All joins below take the texts in this form, so that Spark deals them out once.
+    known = texts.where("id IS NOT NULL")
+    met = saved(_met(_places(known, length), most), "anchors")
 
     def contexts(firsts: DataFrame) -> DataFrame:
         wanted = firsts.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("gram", "place", "start", "size")).alias("wanted"))
-        return (texts.join(wanted, [*DOCUMENT]).select(*DOCUMENT, F.explode(F.transform("wanted", lambda w: F.struct(
+        return (known.join(wanted, [*DOCUMENT]).select(*DOCUMENT, F.explode(F.transform("wanted", lambda w: F.struct(
             w["gram"].alias("gram"), w["start"].alias("start"), w["place"].alias("place"),
             F.substring("text", w["start"].cast("int") + 1, w["size"].cast("int")).alias("text")))).alias("c"))
             .select(*DOCUMENT, "c.*"))
@@ -394,8 +396,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     found = met.where("seen").select(*DOCUMENT, "start", (F.col("start") + F.col("size")).alias("end"))
     crowded = saved(met.where("crowded").select("gram"), "crowded-anchors")
     if not crowded.isEmpty():
-        many = saved(contexts(firsts.join(crowded, "gram", "left_semi")), "crowded-contexts")
-        found = found.union(_grouped(many, length))
+        found = found.union(_grouped(contexts(firsts.join(crowded, "gram", "left_semi")), length))
         firsts = firsts.join(crowded, "gram", "left_anti")
     found = found.union(_compared(contexts(firsts), length))
     spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -419,7 +420,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)),
                  pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
-    return (texts.join(spans, [*DOCUMENT], "left").drop("version").mapInArrow(cut, schema)
+    unknown = texts.where("id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (known.join(spans, [*DOCUMENT], "left").union(unknown).drop("version").mapInArrow(cut, schema)
             .withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col))
 
 
