@@ -28,7 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Wider than ASSIGN: more names, "is" for a sign, any characters in the value.
 CREDENTIAL = re.compile(
-    r"""(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key)["']?\s*(?:[:=]|\bis\b)\s*"""
+    r"""(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key)["']?\s*(?:[:=]|(\bis\b))\s*"""
     r"""(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'<>,;]+))""", re.IGNORECASE | re.ASCII)
 CREDENTIAL_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "apikey", "api_key", "api-key")
 
@@ -47,7 +47,9 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1qaz", "2wsx", "3edc", "4rfv", "
          "abcdefghijklmnopqrstuvwxyz", "01234567890")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-REPEAT = re.compile(r"(.+?)\1+")
+# Longer units that repeat are hard to guess by themselves.
+LONGEST_UNIT = 40
+REPEAT = re.compile(rf"(.{{1,{LONGEST_UNIT}}}?)\1+")
 
 DAYS_TO_TRY = 365 * 100
 GUESSES_PER_CHARACTER = 10
@@ -63,8 +65,12 @@ class GuessCost:
         self.longest = max(map(len, self.words), default=0)
         self.steps = {a + b for line in WALKS for way in (line, line[::-1]) for a, b in zip(way, way[1:])}
 
-    def _parts(self, value: str, start: int, whole: bool) -> Iterator[tuple[int, float]]:
-        """(end, cost) of every part that may begin at ``start``."""
+    def _parts(self, value: str, start: int, whole: bool, known: dict) -> Iterator[tuple[int, float]]:
+        """(end, cost) of every part that may begin at ``start``.
+
+        ``known`` has the last walk and repeat, so that long ones are not
+        followed again from each of their characters.
+        """
         yield start + 1, log10(GUESSES_PER_CHARACTER)
         lower = value[start:start + self.longest].lower()
         plain = lower.translate(LOOK_ALIKE)
@@ -77,21 +83,26 @@ class GuessCost:
         date = DATE.match(value, start)
         if date:
             yield date.end(), log10(DAYS_TO_TRY)
-        end = start + 1
+        end = max(start + 1, known.get("walk", 0))
         while end < len(value) and value[end - 1:end + 1].lower() in self.steps:
             end += 1
+        known["walk"] = end
         if end - start >= 3:
             yield end, log10(sum(map(len, WALKS)) * 2 * (end - start))
-        repeat = REPEAT.match(value, start) if whole else None
+        since, until = known.get("repeat", (0, 0))
+        inside = since + LONGEST_UNIT < start < until
+        repeat = REPEAT.match(value, start) if whole and not inside else None
         if repeat:
+            if repeat.end() > until:
+                known["repeat"] = repeat.span()
             unit = repeat[1]
             yield repeat.end(), self.of(unit, False) + log10(len(repeat[0]) // len(unit))
 
     def of(self, value: str, repeats: bool = True) -> float:
         """The cost of a whole value; 0 for an empty one."""
-        best = [0.0] + [float("inf")] * len(value)
+        best, known = [0.0] + [float("inf")] * len(value), {}
         for start in range(len(value)):
-            for end, cost in self._parts(value, start, repeats):
+            for end, cost in self._parts(value, start, repeats, known):
                 best[end] = min(best[end], best[start] + cost + (log10(GUESSES_PER_PART) if start else 0.0))
         return best[-1]
 
@@ -106,6 +117,9 @@ def secret_spans(text: str, cost: GuessCost, hard: float) -> list[tuple[str, int
                   if len(match[2]) >= SHORTEST_ASSIGNED]
         for match in CREDENTIAL.finditer(text):
             value = match[match.lastindex].rstrip(".)]}")
+            # "The password is incorrect" tells no password.
+            if match[1] and value.isalpha() and value[1:].islower():
+                continue
             guesses = cost.of(value)
             if guesses >= hard:
                 start = match.start(match.lastindex)
