@@ -3,12 +3,12 @@
 A passage shared by two texts need not start at the same place, so neither side
 can keep every n-th word sequence. Winnowing keeps, of each run of consecutive
 k-word hashes, the smallest. Both sides then keep the same hash from any span
-they share that is as long as a run, so no such span is missed. Kept hashes of
-documents are joined with those of the benchmark, and each hit is extended word
-by word to the whole shared span.
+they share that is as long as a run, so no such span is missed.
 
-The benchmark is the small side: it is sent to the tasks in blocks of bounded
-size, and documents are never shuffled.
+Kept hashes of documents are joined with those of the benchmark, and each hit is
+extended to the spans around it that both sides have. A bit filter of fixed size
+tells tasks which hashes the benchmark may have, so only those leave them: what
+is shuffled grows with the shared passages, and texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,21 +19,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawlake.llm.batches import chunks, rows
 from rawlake.llm.saved import saved
 
-# Benchmark text held by a task at a time; a larger benchmark takes more passes.
-BLOCK_BYTES = 16 << 20
-# Document text hashed at a time.
+# Text hashed at a time; a longer text is hashed in parts of so many words.
 SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 1 << 17
+ROWS_PER_BATCH = 10_000
+# Bits of the filter (8 MB). A benchmark with more hashes only lets more rows through to the join.
+FILTER_BITS = 1 << 26
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 # Bytes as they count in words: A-Z lower-cased, and 0 for what separates words.
 WORD_BYTES = np.array([byte + 32 if 65 <= byte <= 90 else
                        byte if WORD.match(bytes([byte])) else 0 for byte in range(256)], np.uint8)
 
+TEXT_KEY = "benchmark_text_key"
+FOUND = "text_key string, spans array<struct<start:long,end:long>>, items array<string>"
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -104,57 +114,6 @@ class Shape(NamedTuple):
     gram: int
 
 
-class BenchmarkIndex:
-    """Kept hashes of a block of benchmark items, with where each occurs.
-
-    Items shorter than the span must occur whole, so each of their lengths is
-    an own shape whose hashes cover all their words.
-    """
-
-    def __init__(self, items: list[tuple[str, bytes]], span: int, gram: int):
-        self.names = [name for name, _ in items]
-        self.words = [words_of(text) for _, text in items]
-        self.tables = {}
-        by_shape: dict[Shape, list[int]] = {}
-        for number, words in enumerate(self.words):
-            if words:
-                length = min(len(words), span)
-                shape = Shape(length, gram if length == span else length)
-                by_shape.setdefault(shape, []).append(number)
-        for shape, numbers in by_shape.items():
-            texts = [b" ".join(self.words[number]) for number in numbers]
-            offsets = np.cumsum([0, *map(len, texts)])
-            hashes, firsts = word_hashes(np.frombuffer(b"".join(texts), np.uint8), offsets)
-            places, values = winnow(hashes, firsts, *shape)
-            owner = np.searchsorted(firsts, places, "right") - 1
-            order = np.argsort(values, kind="stable")
-            self.tables[shape] = (values[order], np.array(numbers)[owner][order],
-                                  (places - firsts[owner])[order])
-
-    def hits(self, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(word's place, item, place in the item, shortest span) for each shared hash."""
-        for shape, (values, items, places) in self.tables.items():
-            at, kept = winnow(hashes, firsts, *shape)
-            low = np.searchsorted(values, kept)
-            shared = np.flatnonzero(values[np.minimum(low, len(values) - 1)] == kept)
-            high = np.searchsorted(values, kept[shared], "right")
-            for place, start, end in zip(at[shared].tolist(), low[shared].tolist(), high.tolist()):
-                for found in range(start, end):
-                    yield place, int(items[found]), int(places[found]), shape.span
-
-
-def shared_span(words: list[bytes], item: list[bytes], place: int, other: int) -> tuple[int, int]:
-    """The longest run of equal words around a hit, as places in ``words``."""
-    if words[place] != item[other]:
-        return place, place
-    start, end, shift = place, place + 1, other - place
-    while start and start + shift and words[start - 1] == item[start + shift - 1]:
-        start -= 1
-    while end < len(words) and end + shift < len(item) and words[end] == item[end + shift]:
-        end += 1
-    return start, end
-
-
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with overlapping and touching ones joined."""
     out: list[tuple[int, int]] = []
@@ -179,43 +138,89 @@ def _slices(texts: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.ndarray
         start = end
 
 
-def _search(texts: pa.BinaryArray, index: BenchmarkIndex) -> Iterator[tuple[int, list, list]]:
-    """(words, spans, items) for each text."""
-    for _, data, offsets in _slices(texts):
+def _parts(texts: pa.BinaryArray, span: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, words before, bytes, offsets) of texts; very long ones in parts that overlap by a span."""
+    for row, data, offsets in _slices(texts):
+        if len(data) <= SLICE_BYTES:
+            yield row, 0, data, offsets
+            continue
+        inside = WORD_BYTES[data] != 0
+        starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+        for first in range(0, max(len(starts) - span + 1, min(len(starts), 1)), WORDS_AT_ONCE):
+            last = first + WORDS_AT_ONCE + span - 1
+            part = data[starts[first]:starts[last] if last < len(starts) else len(data)]
+            yield row, first, part, np.array([0, len(part)])
+
+
+def _kept_spans(texts: pa.BinaryArray, shapes: list[Shape], may_be_shared: np.ndarray | None) -> Iterator[tuple]:
+    """(row, kept hash, first word, end word, digest) of the spans around each kept hash.
+
+    With a filter, only hashes that it lets through count. Without one, each
+    text has the shape of its own length, as benchmark items do.
+    """
+    longest = max(shape.span for shape in shapes)
+    for row, before, data, offsets in _parts(texts, longest):
         hashes, firsts = word_hashes(data, offsets)
-        found: dict[int, tuple[list[bytes], dict, set]] = {}
-        for place, item, other, span in index.hits(hashes, firsts):
-            row = int(np.searchsorted(firsts, place, "right")) - 1
-            if row not in found:
-                found[row] = words_of(data[offsets[row]:offsets[row + 1]].tobytes()), {}, set()
-            words, runs, items = found[row]
-            place -= int(firsts[row])
-            # One run per alignment covers all hits inside it.
-            known = runs.get((item, other - place))
-            if known and place < known[1]:
-                continue
-            start, end = shared_span(words, index.words[item], place, other)
-            runs[item, other - place] = (start, max(end, place + 1))
-            if end - start >= span:
-                items.add(item)
-                runs[item, other - place, start] = (start, end)
-        for row, words in enumerate(np.diff(firsts).tolist()):
-            _, runs, items = found.get(row, ((), {}, ()))
-            yield (words, merged(span for key, span in runs.items() if len(key) == 3),
-                   sorted({index.names[item] for item in items} - {None}))
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-    """Benchmark items in lists of bounded size; one empty list for an empty benchmark."""
-    block, size, given = [], 0, False
-    for name, text in benchmark.toLocalIterator():
-        if block and size + len(text) > BLOCK_BYTES:
-            yield block
-            block, size, given = [], 0, True
-        block.append((name, bytes(text)))
-        size += len(text)
-    if block or not given:
-        yield block
+        lengths, words = np.minimum(np.diff(firsts), longest), {}
+        for shape in shapes:
+            places, values = winnow(hashes, firsts, *shape)
+            values = values ^ np.uint64(shape.span * _BASE % (1 << 64))
+            owners = np.searchsorted(firsts, places, "right") - 1
+            if may_be_shared is None:
+                found = np.flatnonzero(lengths[owners] == shape.span)
+            else:
+                slots = values & np.uint64(FILTER_BITS - 1)
+                found = np.flatnonzero(may_be_shared[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+            for owner, place, value in zip(owners[found].tolist(), (places - firsts[owners])[found].tolist(),
+                                           values[found].view(np.int64).tolist()):
+                if owner not in words:
+                    words[owner] = words_of(data[offsets[owner]:offsets[owner + 1]].tobytes())
+                text = words[owner]
+                for start in range(max(0, place - shape.span + shape.gram), min(place, len(text) - shape.span) + 1):
+                    end = start + shape.span
+                    yield (row + owner, value, before + start, before + end,
+                           xxhash.xxh3_128_digest(b" ".join(text[start:end])))
+
+
+def _spans(texts: DataFrame, shapes: list[Shape], may_be_shared: Broadcast | None = None) -> DataFrame:
+    """The spans around kept hashes of ``texts`` (owner, text), one row each."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _kept_spans(batch.column("text"), shapes, may_be_shared and may_be_shared.value)
+            for some in chunks(found, ROWS_PER_BATCH):
+                rows, *columns = zip(*some)
+                types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("owner").take(pa.array(rows)), *map(pa.array, columns, types)],
+                    ["owner", "kept", "start", "end", "digest"])
+
+    return texts.mapInArrow(find, "owner string, kept long, start long, end long, digest binary")
+
+
+def _filter(kept: DataFrame) -> np.ndarray:
+    """One bit for each remainder of the kept hashes, FILTER_BITS in all, whatever their number."""
+    slot = F.col("kept").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = (kept.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _merge_spans(found: DataFrame) -> DataFrame:
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[{"start": start, "end": end} for start, end in merged((s["start"], s["end"]) for s in row)]
+                     for row, in rows(batch, "spans")]
+            place = batch.schema.get_field_index("spans")
+            yield batch.set_column(place, "spans", pa.array(spans, SPANS))
+
+    return found.mapInArrow(merge, FOUND)
+
+
+def _text(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: int = 8,
@@ -236,38 +241,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gr
     """
     if not 0 < gram <= span:
         raise ValueError("gram must be between 1 and span")
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    marked = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.lit(0).cast("long").alias("n_words"),
-                         F.expr("CAST(array() AS array<struct<start:long,end:long>>)").alias("spans"),
-                         F.expr("CAST(array() AS array<string>)").alias("items"))
-    schema = marked.schema
-    items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("binary")).where(
-        F.col(item_text_col).isNotNull())
-
-    def marker(shared):
-        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(shared.value, span, gram)
-            for batch in batches:
-                columns = [[], [], []]
-                before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
-                for (words, spans, names), (spans_before, names_before) in zip(
-                        _search(batch.column("text"), index), before):
-                    spans += [(old["start"], old["end"]) for old in spans_before]
-                    columns[0].append(words)
-                    columns[1].append([{"start": a, "end": b} for a, b in merged(spans)])
-                    columns[2].append(sorted({*names, *names_before}))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("text"), pa.array(columns[0], pa.int64()),
-                     pa.array(columns[1], batch.schema.field("spans").type),
-                     pa.array(columns[2], pa.list_(pa.string()))], batch.schema.names)
-        return mark
-
-    for number, block in enumerate(_blocks(items)):
-        if number:
-            marked = saved(marked, "overlaps")
-        marked = marked.mapInArrow(marker(spark.sparkContext.broadcast(block)), schema)
-    return marked.drop("text").withColumnRenamed("id", id_col)
+    # Items shorter than a span must occur whole, so each of their lengths is an own shape.
+    shapes = [Shape(length, length) for length in range(1, span)] + [Shape(span, gram)]
+    items = benchmark.select(F.col(item_col).cast("string").alias("owner"),
+                             _text(item_text_col).cast("binary").alias("text"))
+    shared = saved(_spans(items, shapes).select("kept", "digest", F.col("owner").alias("item"),
+                                                (F.col("end") - F.col("start")).alias("size")).distinct(), "items")
+    sizes = {row["size"] for row in shared.select("size").distinct().collect()}
+    shapes = [shape for shape in shapes if shape.span in sizes]
+
+    # Equal texts share what is found, so rows need no key of their own.
+    key = F.md5(_text(text_col).cast("binary"))
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    if shapes:
+        texts = docs.select(key.alias("owner"), _text(text_col).cast("binary").alias("text"))
+        hits = _spans(texts, shapes, docs.sparkSession.sparkContext.broadcast(_filter(shared)))
+        found = saved(_merge_spans(
+            hits.join(shared, ["kept", "digest"]).groupBy(F.col("owner").alias("text_key"))
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans"),
+                 F.array_sort(F.collect_set("item")).alias("items"))), "overlaps")
+    return (docs.select(F.col(id_col).alias("id"), key.alias("text_key"),
+                        F.regexp_count(_text(text_col), F.lit(WORD_PATTERN)).cast("long").alias("n_words"))
+            .join(found, "text_key", "left")
+            .select(F.col("id").alias(id_col), "n_words",
+                    *(F.coalesce(name, F.array().cast(found.schema[name].dataType)).alias(name)
+                      for name in ("spans", "items"))))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,5 +291,6 @@ def _contaminated():
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those of which a twentieth or more is benchmark text, each row judged by its own text."""
-    found = benchmark_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, id_col="row")
-    return found.withColumn("n_hit", _hit_words()).where(~_contaminated()).select("row.*")
+    keyed = docs.withColumn(TEXT_KEY, F.md5(_text("text").cast("binary")))
+    found = benchmark_overlaps(keyed, benchmark, id_col=TEXT_KEY).withColumn("n_hit", _hit_words())
+    return keyed.join(found.where(_contaminated()).select(TEXT_KEY).distinct(), TEXT_KEY, "left_anti").drop(TEXT_KEY)
