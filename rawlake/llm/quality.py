@@ -1,13 +1,14 @@
 """Quality rules for prose, run as a short-circuit cascade of SQL expressions.
 
 A text is rejected if any rule rejects it, so the order of the rules changes
-only the work. Each rule is timed on a sample, and the cascade starts with the
-one that rejects most per second, then the one that rejects most of what is
-left, and so on. Everything is built-in Spark SQL.
+only the work. Each rule is timed on a sample, with the counts it needs, and the
+cascade starts with the one that rejects most for its cost, then the one that
+rejects most of what is left, and so on. Everything is built-in Spark SQL.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from rawlake.llm.saved import saved
 
 BLANKS = r"[ \t-\r]+"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 4000
 
 # Each rule rejects a text for which it is true. Rules see text, words, lines
 # (those with a word) and the counts of text_counts().
@@ -75,28 +76,44 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(_repeated_words(), F.lit(0).cast("long"))}).drop("hashes", "windows")
 
 
+def _rule_costs(sample: DataFrame, flags: dict[str, Column]) -> dict[str, int]:
+    """What each rule costs with the counts it needs, as a power of two.
+
+    Spark computes only the counts that a rule reads. The first run compiles the
+    code; of the next two, the faster counts. An empty job's time is taken off,
+    and a quarter of it is the unit, so chance hardly changes the order.
+    """
+    seconds = {}
+    for name, flag in {None: F.lit(False), **flags}.items():
+        job, times = text_counts(sample).agg(F.count_if(flag)), []
+        for _ in range(3):
+            start = time.perf_counter()
+            job.collect()
+            times.append(time.perf_counter() - start)
+        seconds[name] = min(times[1:])
+    idle = seconds[None]
+    return {name: 2 ** round(math.log2(max(1.0, 4 * (seconds[name] - idle) / idle))) for name in flags}
+
+
 def rule_order(docs: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules' names by rejections per second of work, measured on about ``sample_rows`` rows.
+    """The rules' names by rejections per cost, measured on about ``sample_rows`` rows.
 
-    A rule counts only for what the rules before it let pass.
+    A rule counts only for what the rules before it let pass. Of equals, the
+    cheaper rule and then the one named first goes first.
     """
     total = docs.count()
     if not total:
         return list(rules)
-    sample = saved(text_counts(docs.sample(min(1.0, sample_rows / total), seed=0)), "rule-sample")
+    sample = saved(docs.sample(min(1.0, sample_rows / total), seed=0), "rule-sample")
     flags = {name: F.coalesce(F.expr(rule), F.lit(False)) for name, rule in rules.items()}
-    seconds = {}
-    for name, flag in flags.items():
-        start = time.perf_counter()
-        sample.agg(F.count_if(flag)).collect()
-        seconds[name] = time.perf_counter() - start
+    costs = _rule_costs(sample, flags)
     # One row per combination of verdicts, whatever the number of texts.
-    verdicts = sample.groupBy(F.array(*flags.values()).alias("rejects")).count().collect()
+    verdicts = text_counts(sample).groupBy(F.array(*flags.values()).alias("rejects")).count().collect()
     names, left, order = list(rules), [(row["rejects"], row["count"]) for row in verdicts], []
     while len(order) < len(names):
         rejected = {name: sum(count for rejects, count in left if rejects[place])
                     for place, name in enumerate(names) if name not in order}
-        best = max(rejected, key=lambda name: (rejected[name] / seconds[name], -seconds[name]))
+        best = max(rejected, key=lambda name: (rejected[name] / costs[name], -costs[name]))
         order.append(best)
         left = [(rejects, count) for rejects, count in left if not rejects[names.index(best)]]
     return order
