@@ -27,6 +27,19 @@ def _beginnings(spark: SparkSession, location: str, schema: T.StructType, before
     return spark.read.schema(stored).parquet(*chosen) if chosen else spark.createDataFrame([], stored)
 
 
+def changed_rows(rows: DataFrame, location: str, key: str, name: str) -> DataFrame:
+    """Those of a delivery's rows that differ from their key's latest version before delivery ``name``.
+
+    The history grows with every delivery, so it is joined by a merge, never
+    gathered in Spark's driver for a broadcast.
+    """
+    values = F.struct(*[c for c in rows.columns if c != key])
+    latest = (_beginnings(rows.sparkSession, location, rows.schema, name).groupBy(key)
+              .agg(F.max_by(values, SOURCE).alias("latest")))
+    return (rows.where(F.col(key).isNotNull()).join(latest.hint("merge"), key, "left")
+            .where(F.isnull("latest") | ~values.eqNullSafe(F.col("latest"))).select(*rows.columns))
+
+
 def add_delivery(rows: DataFrame, location: str, key: str, name: str) -> None:
     """Add delivery ``name`` to the history at ``location``: one row per key, with all its values.
 
@@ -35,12 +48,7 @@ def add_delivery(rows: DataFrame, location: str, key: str, name: str) -> None:
     order of their names. One that is added again replaces its own beginnings;
     later ones must then be added again too if its content has changed.
     """
-    values = F.struct(*[c for c in rows.columns if c != key])
-    latest = (_beginnings(rows.sparkSession, location, rows.schema, name).groupBy(key)
-              .agg(F.max_by(values, SOURCE).alias("latest")))
-    changed = (rows.where(F.col(key).isNotNull()).join(latest, key, "left")
-               .where(F.isnull("latest") | ~values.eqNullSafe(F.col("latest"))))
-    (changed.select(F.lit(name).alias(SOURCE), *rows.columns)
+    (changed_rows(rows, location, key, name).select(F.lit(name).alias(SOURCE), *rows.columns)
      .write.mode("overwrite").parquet(f"{location}/{quote(name, safe='')}"))
 
 

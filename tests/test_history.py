@@ -2,10 +2,11 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from rawlake.plans.history import add_delivery, read_history, with_valid_version
+from rawlake.plans.history import add_delivery, changed_rows, read_history, with_valid_version
 
 SCHEMA = "id long, name string, tags array<string>"
 
@@ -40,6 +41,18 @@ def test_history_is_the_same_however_often_a_delivery_is_added(spark, scratch):
     assert sorted(map(tuple, read_history(spark, location, "id", empty.schema).collect())) == found
 
 
+def joins_of(frame):
+    return set(re.findall(r"\w+Join\b", frame._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_a_delivery_never_gathers_the_history_in_the_driver(spark, scratch):
+    rows = spark.createDataFrame([(1, "a", None), (2, "b", ["x"])], SCHEMA)
+    add_delivery(rows, f"{scratch}/history", "id", "p 01.txt")
+    changed = changed_rows(rows.withColumn("name", F.lit("b")), f"{scratch}/history", "id", "p 02.txt")
+    assert joins_of(changed) == {"SortMergeJoin"}
+    assert [row.id for row in changed.collect()] == [1]
+
+
 def test_rows_get_the_version_of_their_day(spark):
     chance, day = random.Random(8), lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
     versions = [(key, number, day(chance.randint(0, 9)), f"{key}-{number}") for key in "abc" for number in range(1, 6)]
