@@ -65,7 +65,8 @@ def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, date: str
 
     ``versions`` has ``key``, ``version``, ``valid_from`` (a date) and
     ``values``. The highest version that starts on or before the date counts.
-    Intervals of a key don't overlap, so no row is lost or multiplied. Rows of
+    Intervals of a key don't overlap, so no row is lost or multiplied. Versions
+    may be too many for a broadcast, so they are merged with the rows. Rows of
     one key may be very many: adaptive execution splits them in the join.
     """
     starts = versions.groupBy(key, "valid_from").agg(F.max(F.struct("version", "values")).alias("latest"))
@@ -76,4 +77,4 @@ def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, date: str
               .select(F.col(key).alias("_key"), "valid_from", "valid_to", F.col("highest.values").alias("values")))
     valid = ((F.col(key) == F.col("_key")) & (F.col(date) >= F.col("valid_from"))
              & (F.isnull("valid_to") | (F.col(date) < F.col("valid_to"))))
-    return rows.join(starts, valid, "left").drop("_key", "valid_from", "valid_to")
+    return rows.join(starts.hint("merge"), valid, "left").drop("_key", "valid_from", "valid_to")

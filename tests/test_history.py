@@ -61,6 +61,7 @@ def test_rows_get_the_version_of_their_day(spark):
     frame = spark.createDataFrame(rows, "place int, key string, on date")
     known = spark.createDataFrame(versions, "key string, version int, valid_from date, label string")
     found = with_valid_version(frame, known.select("key", "version", "valid_from", F.struct("label").alias("values")), "key", "on")
+    assert joins_of(found) == {"SortMergeJoin"}
     expected = {place: max(((number, label) for name, number, start, label in versions
                             if name == key and on and start <= on), default=(None, None))[1] for place, key, on in rows}
     got = found.select("place", "values.label").collect()
