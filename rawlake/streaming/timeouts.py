@@ -8,14 +8,9 @@ corrects all earlier ones, and the report can be read after every batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rawlake.streaming.ingest import BATCH, write_batch
 
@@ -31,11 +26,17 @@ def _time(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH))
 
 
-def waits_of(events: dict[int, bool], limit: int) -> list[dict]:
-    """Waits over ``limit`` between events (time: whether it ends the wait), and the open one after the last event."""
-    times = sorted(events)
-    waits = [{"since": one, "until": other} for one, other in pairwise(times) if other - one > limit and not events[one]]
-    return waits + [{"since": time, "until": None} for time in times[-1:] if not events[time]]
+def with_waits(keys: DataFrame, limit: int) -> DataFrame:
+    """Waits over ``limit`` between the ``events`` of each key, and the open one after its last event.
+
+    ``events`` are sorted pairs of at and ends. A time may come twice, last with
+    ``ends`` set; the first of the two has no time to wait.
+    """
+    waits = F.transform("events", lambda event, place: F.struct(
+        event["at"].alias("since"), F.get("events", place + 1)["at"].alias("until"), event["ends"].alias("ends")))
+    over = F.filter(waits, lambda wait: ~wait["ends"] & (F.isnull(wait["until"]) | (wait["until"] - wait["since"] > limit)))
+    return keys.select("key", F.element_at("events", -1)["at"].alias("latest"),
+                       F.transform(over, lambda wait: F.struct(wait["since"], wait["until"])).alias("waits"))
 
 
 def start_timeouts(events: DataFrame, location: str, checkpoint: str, days: int = 30) -> StreamingQuery:
@@ -46,21 +47,11 @@ def start_timeouts(events: DataFrame, location: str, checkpoint: str, days: int
     may come in any order.
     """
     limit = days * 86_400_000_000
-
-    def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = dict(zip(*map(list, state.get))) if state.exists else {}
-        for batch in batches:
-            for time, ends in zip(batch["at"].tolist(), batch["ends"].tolist()):
-                known[time] = known.get(time, False) or bool(ends)
-        state.update((list(known), list(known.values())))
-        yield pd.DataFrame({"key": [key[0]], "latest": [max(known)], "waits": [waits_of(known, limit)]})
-
-    changed = (events.where("key IS NOT NULL AND at IS NOT NULL")
-               .select("key", _micros(F.col("at")).alias("at"), F.coalesce("ends", F.lit(False)).alias("ends"))
-               .groupBy("key").applyInPandasWithState(update, WAITS, "times array<bigint>, ends array<boolean>", "update",
-                                                      GroupStateTimeout.NoTimeout))
+    event = F.struct(_micros(F.col("at")).alias("at"), F.coalesce("ends", F.lit(False)).alias("ends"))
+    changed = (events.where("key IS NOT NULL AND at IS NOT NULL").groupBy("key")
+               .agg(F.sort_array(F.collect_set(event)).alias("events")))
     return (changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .foreachBatch(lambda batch, number: write_batch(batch, location, [], number)).start())
+            .foreachBatch(lambda batch, number: write_batch(with_waits(batch, limit), location, [], number)).start())
 
 
 def current_timeouts(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
