@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from rawlake.operators import keys as key_search
 from rawlake.operators.keys import minimal_keys
 from rawlake.operators.pairs import match_one_to_one, similar_names
 from rawlake.operators.places import with_places
@@ -63,6 +64,28 @@ def test_minimal_keys_equal_those_of_trying_all_sets(spark, monkeypatch, seed):
         (tuple(columns[p - 1] for p in key) for key in keys), key=lambda key: (len(key), key))
 
 
+def test_candidates_are_tested_on_few_rows_only(spark, monkeypatch):
+    """Most rows have a number of their own, so that no candidate needs to be tested on them."""
+    rows = [(place % 2, place - place % 50 // 48, place % 7, place % 3) for place in range(4000)]
+    monkeypatch.setattr(key_search, "FIRST_ROWS", 100)
+    tested, test = [], key_search.differing_columns
+
+    def counted(part, *others):
+        tested.append(part.count())
+        return test(part, *others)
+
+    monkeypatch.setattr(key_search, "differing_columns", counted)
+    frame = spark.createDataFrame(rows, "part int, number int, a int, b int")
+    found = minimal_keys(frame, ["number", "a", "b"], ["part"])
+    keys = []
+    for size in (1, 2, 3):
+        for places in combinations((1, 2, 3), size):
+            if not any(set(key) <= set(places) for key in keys) and len({(r[0], *(r[p] for p in places)) for r in rows}) == len(rows):
+                keys.append(places)
+    assert found == [tuple(["number", "a", "b"][p - 1] for p in key) for key in keys]
+    assert max(tested) < len(rows) / 2
+
+
 def test_keys_of_a_single_row(spark):
     one = spark.createDataFrame([(1, 2), (1, 2)], "a int, b int")
     assert minimal_keys(one, ["a", "b"]) == minimal_keys(one.where("false"), ["a", "b"]) == [("a",), ("b",)]
