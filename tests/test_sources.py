@@ -189,3 +189,19 @@ def test_a_line_with_a_line_break_is_refused(spark, scratch, text):
     with pytest.raises(Exception, match="line 1 of .*a.csv holds a line break"):
         land_raw(lines, scratch)
     assert not [name for name in os.listdir(scratch) if not name.startswith(".")]
+
+
+def test_landing_writes_a_file_that_spans_several_row_batches(spark, scratch):
+    rows = [("2021", name, i, None if i == 3 else f"{name} Ω {i}")
+            for name in ("a.csv", "b.csv.gz") for i in range(1, 8) for _ in range(3 if i in (1, 4) else 1)]
+    lines = spark.createDataFrame(rows, "year string, file_name string, line_no long, line string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        stats = land_raw(lines, f"{scratch}/in", ("year",))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {name: "".join("\n" if i == 3 else f"{name} Ω {i}\n" for i in range(1, 8)).encode()
+                for name in ("a.csv", "b.csv.gz")}
+    assert stats == {"files": 2, "lines": 14, "bytes": sum(len(text) for text in expected.values())}
+    with open(f"{scratch}/in/year=2021/a.csv", "rb") as plain, gzip.open(f"{scratch}/in/year=2021/b.csv.gz") as packed:
+        assert {"a.csv": plain.read(), "b.csv.gz": packed.read()} == expected

@@ -55,3 +55,15 @@ def test_streams_and_loads_share_a_lake(spark, scratch):
     assert read_lake(spark, lake, spec).count() == 4 * 9
     load_table(spark, spec, incoming, lake, {"year": "2021"})
     assert read_lake(spark, lake, spec).count() == 2 * 9
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, scratch):
+    spec, count = _spec(), 3 * max(32, spark.sparkContext.defaultParallelism)
+    land_raw(_files(spark, [f"f{i}" for i in range(count)]), f"{scratch}/in", ("year",))
+    query = start_ingest(spark, spec, f"{scratch}/in", f"{scratch}/lake", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert read_lake(spark, f"{scratch}/lake", spec).count() == count * 9
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(s) for job in jobs for s in job.stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) < count
